@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from leavescreen.functions.columns import text_key
 
-# Lookup tables above this many rows are joined by the optimizer's own choice
-# (adaptive execution broadcasts them only if their runtime size is small).
-LOOKUP_MAX_ROWS = 100_000
+# Lookups whose planned size is above this are joined by the optimizer's own
+# choice (adaptive execution broadcasts them only if their runtime size is small).
+LOOKUP_MAX_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast only when it has at most ``max_rows`` rows.
+def planned_size(df: DataFrame) -> int:
+    """The optimizer's upper estimate of ``df`` in bytes (file sizes for a
+    scan, scaled by the columns read). No job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table has grown; a larger table is left to a shuffle join.
-    """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+
+def bounded_broadcast(lookup: DataFrame, max_bytes: int = LOOKUP_MAX_BYTES) -> DataFrame:
+    """Mark ``lookup`` for broadcast only when its planned size is at most
+    ``max_bytes``; otherwise leave the choice to adaptive execution, which
+    falls back to a shuffle join when the table has grown."""
+    if planned_size(lookup) <= max_bytes:
         return F.broadcast(lookup)
     return lookup
 

@@ -197,29 +197,31 @@ def screened_requests(t: Tables, policy: Policy, received_since: dt.date | None)
     q = q.where(F.col("cap_max_days").isNull() | (F.col("q_days") <= F.col("cap_max_days")))
     q = exclude_matching(q, flagged_members(t, policy), F.col("q_member_id") == F.col("f_member_id"))
 
+    # Leave checks run only for the first leaves of the requests still in
+    # play: R13 on the remarks, R14 against contracts, and R03 and R15
+    # against the full history of those leaves' members.
+    leaves = _leaves(t).where(lacks_prefixes(F.col("l_remarks"), policy.employer_rejection_prefixes))
+    leaves = keep_matching(leaves, q.select(F.col("q_first_leave_id").alias("_fl")), F.col("l_leave_id") == F.col("_fl"))
+    leaves = within_interval(leaves, t["contracts"], "l_member_id", "l_issued_on", "valid_from", "valid_to", "member_id")
+    leaves = _keep_clean_history(leaves, t, policy)
+
     pq = _pair_key_join(p, q, "inner").where(
         (F.col("p_prescriber_id") != F.col("q_member_id")) & (signal_column(policy) == policy.green_signal)
     )
-    leaves = _leaves(t).where(lacks_prefixes(F.col("l_remarks"), policy.employer_rejection_prefixes))
     pql = pq.join(leaves, pq["q_first_leave_id"] == leaves["l_leave_id"], "inner")
-    # Some contract of the leave's member contains the issue date.
-    pql = within_interval(pql, t["contracts"], "l_member_id", "l_issued_on", "valid_from", "valid_to", "member_id")
-    # R03 and R15, checked only for the leaves still in play, against the
-    # full history of their members.
-    pql = _keep_clean_history(pql, t, policy)
     reasons = t["reasons"].select(F.col("reason_code").alias("r_code"))
     return pql.join(bounded_broadcast(reasons), pql["l_reason_code"] == F.col("r_code"), "left").drop("r_code")
 
 
-def _keep_clean_history(rows: DataFrame, t: Tables, policy: Policy) -> DataFrame:
+def _keep_clean_history(cands: DataFrame, t: Tables, policy: Policy) -> DataFrame:
+    """Candidate leaves (role columns) with no bad predecessor and no
+    overlapping earlier leave."""
     leaves = t["leaves"]
-    wanted = rows.select(F.col("l_leave_id").alias("leave_id")).distinct()
-    probe = keep_matching(leaves, wanted, "leave_id")
-    members = probe.select("member_id").distinct()
-    history = keep_matching(leaves, members, "member_id")
+    probe = keep_matching(leaves, cands.select(F.col("l_leave_id").alias("_id")), F.col("leave_id") == F.col("_id"))
+    history = keep_matching(leaves, cands.select(F.col("l_member_id").alias("_m")), F.col("member_id") == F.col("_m"))
     flags = leave_flags(probe, history, policy)
     clean = flags.where(F.col("no_bad_predecessor") & F.col("no_overlap")).select(F.col("leave_id").alias("ok_id"))
-    return keep_matching(rows, clean, F.col("l_leave_id") == F.col("ok_id"))
+    return keep_matching(cands, clean, F.col("l_leave_id") == F.col("ok_id"))
 
 
 def project_report(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
