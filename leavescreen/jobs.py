@@ -327,3 +327,38 @@ def member_id_format_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def diagnosis_code_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.diagnosis_code_anomalies(_t(spark, tables_dir, "requests"))
+
+
+# Streaming: each job processes everything available in the input folder,
+# keeps its progress and state under spark.checkpoint.dir, and returns the
+# resulting table.
+
+
+def streaming_request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leavescreen.streaming.jobs import run_request_ingest
+
+    return run_request_ingest(spark, tables_dir)
+
+
+def streaming_intake_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leavescreen.streaming.jobs import run_intake_counts
+
+    return run_intake_counts(spark, tables_dir)
+
+
+def streaming_prediction_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leavescreen.streaming.jobs import run_prediction_matching
+
+    return run_prediction_matching(spark, tables_dir)
+
+
+def streaming_prescreen_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leavescreen.streaming.jobs import run_prescreen_alerts
+
+    return run_prescreen_alerts(spark, tables_dir)
+
+
+def streaming_overlap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leavescreen.streaming.jobs import run_overlap_alerts
+
+    return run_overlap_alerts(spark, tables_dir)
