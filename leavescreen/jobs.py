@@ -362,3 +362,20 @@ def streaming_overlap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from leavescreen.streaming.jobs import run_overlap_alerts
 
     return run_overlap_alerts(spark, tables_dir)
+
+
+def rejection_model_training(spark: SparkSession, tables_dir: str, model_root: str | None = None) -> DataFrame:
+    """Train the rejection model, save it with its held-out AUC under
+    ``model_root`` (a fresh folder under spark.checkpoint.dir by default),
+    and return the scores of the held-out requests."""
+    from leavescreen.plans import rejection_model
+    from leavescreen.streaming.common import new_run_root
+
+    root = model_root or new_run_root(spark, "rejection_model")
+    trained = rejection_model.train_and_score(
+        _t(spark, tables_dir, "requests", "predictions", "leaves"), model_path=f"{root}/model"
+    )
+    spark.createDataFrame([(float(trained.auc),)], "held_out_auc double").write.mode("overwrite").parquet(
+        f"{root}/metrics"
+    )
+    return trained.scored
