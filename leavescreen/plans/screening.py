@@ -387,8 +387,10 @@ def rule_outcomes(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) ->
     )
     pql = pq.join(l_sel, pq["q_first_leave_id"] == l_sel["l_leave_id"], "left")
 
-    wanted = pql.where(F.col("l_leave_id").isNotNull()).select(F.col("l_leave_id").alias("leave_id")).distinct()
-    probe = keep_matching(leaves, wanted, "leave_id")
+    # Leaves any request points to; the prediction join is not needed to
+    # know them, so it is not recomputed here.
+    wanted = t["requests"].select(F.col("first_leave_id").alias("_fl"))
+    probe = keep_matching(leaves, wanted, F.col("leave_id") == F.col("_fl"))
     history = keep_matching(leaves, probe.select("member_id").distinct(), "member_id")
     flags = leave_flags(probe, history, policy).withColumnRenamed("leave_id", "h_leave_id")
     in_force = within_interval(
