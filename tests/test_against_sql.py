@@ -34,9 +34,10 @@ CHECKED = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CHECKED)
-def test_matches_sql(spark, data_dir, name):
-    tables_dir = data_dir / "sf0.01"
+def test_matches_sql(spark, data_dir, name, folder):
+    tables_dir = data_dir / folder
     df = getattr(jobs, name)(spark, str(tables_dir))
     expected = duck(tables_dir, statement(name, AS_OF))
     assert_same_bag(df.collect(), expected)
