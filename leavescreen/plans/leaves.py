@@ -137,7 +137,7 @@ def concurrent_leave_peak(t: Tables) -> DataFrame:
 CHAIN_SCHEMA = T.StructType(
     [
         T.StructField("member_id", T.StringType()),
-        T.StructField("day", T.DateType()),
+        T.StructField("day", T.IntegerType()),
         T.StructField("best", T.IntegerType()),
     ]
 )
@@ -150,28 +150,44 @@ def leave_chain_depth(t: Tables) -> DataFrame:
     p precedes l when they share a member, p ends the day before l starts and
     p starts before l; for a leave that ends before it starts the last test
     fails, so link sources are leaves with start_on <= approved_to. Chain
-    lengths are a per-member recurrence over days. It runs per member over
-    distinct (start, end) periods only, so a member's group is bounded by
-    its distinct periods rather than its row count, and the result is read
-    back with one lookup join on (member, day).
+    lengths are a per-member recurrence over days. It runs over distinct
+    (start, end) periods only, so a member's share is bounded by its
+    distinct periods rather than its row count, and the result is read back
+    with one lookup join on (member, day).
     """
 
-    def _chain_best(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Longest chain ending on each end day of one member.
+    def chain_best(batches):
+        """Longest chain ending on each end day, per member.
 
-        Input: distinct (start, end) periods of link sources. A source ending on
-        day e with start s extends the best chain ending on s - 1; days are
-        processed in increasing order, so every day it reads is final.
+        Input rows are distinct (member, start, end) periods of link sources
+        as day numbers, sorted by member, then end day. A source ending on day e with start s
+        extends the best chain ending on s - 1; days come in increasing order,
+        so every day read is final. A member may span several Arrow batches,
+        so its table is carried over until the member changes.
         """
-        pdf = pdf.sort_values(["e", "s"])
-        best: dict = {}
-        one_day = pd.Timedelta(days=1)
-        for e, s in zip(pdf["e"], pdf["s"]):
-            cand = 1 + best.get(s - one_day, 0)
-            if cand > best.get(e, 0):
-                best[e] = cand
-        member = pdf["member_id"].iloc[0]
-        return pd.DataFrame({"member_id": member, "day": list(best.keys()), "best": list(best.values())})
+        member, best = None, {}
+        out_m, out_d, out_b = [], [], []
+
+        def flush():
+            out_m.extend([member] * len(best))
+            out_d.extend(best.keys())
+            out_b.extend(best.values())
+
+        for pdf in batches:
+            for m, s_day, e_day in zip(pdf["member_id"].tolist(), pdf["s"].tolist(), pdf["e"].tolist()):
+                if m != member:
+                    if member is not None:
+                        flush()
+                    member, best = m, {}
+                cand = 1 + best.get(s_day - 1, 0)
+                if cand > best.get(e_day, 0):
+                    best[e_day] = cand
+            if out_m:
+                yield pd.DataFrame({"member_id": out_m, "day": out_d, "best": out_b})
+                out_m, out_d, out_b = [], [], []
+        if member is not None:
+            flush()
+            yield pd.DataFrame({"member_id": out_m, "day": out_d, "best": out_b})
 
     leaves = t["leaves"]
     sources = leaves.where(
@@ -181,7 +197,17 @@ def leave_chain_depth(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     pred_counts = edges.groupBy("member_id", F.col("e").alias("day")).agg(F.sum("n").alias("preds"))
-    best = edges.select("member_id", "s", "e").groupBy("member_id").applyInPandas(_chain_best, CHAIN_SCHEMA)
+    # One Python call per Arrow batch of a member-sorted partition (not one
+    # per member). A member's distinct periods are bounded by the calendar,
+    # so even the largest member's rows fit one task.
+    ordered = (
+        edges.select("member_id", F.unix_date("s").alias("s"), F.unix_date("e").alias("e"))
+        .repartition("member_id")
+        .sortWithinPartitions("member_id", "e", "s")
+    )
+    best = ordered.mapInPandas(chain_best, CHAIN_SCHEMA).select(
+        "member_id", F.date_from_unix_date("day").alias("day"), "best"
+    )
     per_day = best.join(pred_counts, ["member_id", "day"], "full")
     lookup = leaves.select("leave_id", "member_id", F.date_sub("start_on", 1).alias("day"))
     joined = lookup.join(per_day, ["member_id", "day"], "left")

@@ -37,13 +37,37 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Checked table plans by (session, path, name, modification time, length):
+# reading a footer to check the schema costs a small job, and jobs that
+# share a session reuse the check while the file is unchanged.
+_CHECKED: dict[tuple, DataFrame] = {}
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    if status.isDirectory():
+        return ("dir", None)
+    return (status.getModificationTime(), status.getLen())
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one Parquet input and check it against its declared schema.
 
     Only the footer is read here; the scan stays lazy, so filters and column
-    pruning of later steps still reach the Parquet reader.
+    pruning of later steps still reach the Parquet reader. Folders are checked
+    on every call, single files once per version.
     """
-    return check_schema(spark.read.parquet(path), schemas.INPUTS[name], name)
+    version = _file_version(spark, path)
+    key = (id(spark._jsparkSession), path, name, version)
+    if version[0] != "dir" and key in _CHECKED:
+        return _CHECKED[key]
+    df = check_schema(spark.read.parquet(path), schemas.INPUTS[name], name)
+    if version[0] != "dir":
+        _CHECKED[key] = df
+    return df
 
 
 def load_tables(
