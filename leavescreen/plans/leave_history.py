@@ -161,16 +161,27 @@ def adjacent_predecessor_pairs(leaves: DataFrame, policy: Policy = DEFAULT_POLIC
     )
 
 
+def _within(p: Column, lo: Column, hi: Column) -> Column:
+    return F.coalesce(p.between(lo, hi), F.lit(False))
+
+
 def interval_overlap_pairs(leaves: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Ordered pairs (leave, blocker) where the blocker is another blocking
     leave of the member, issued no later, and some approved endpoint of one
     lies in the other's approved period (closed; NULLs never match).
 
-    Each endpoint is matched to the periods covering its day by an equi-join
-    on (member, day); both directions are unioned and the pairs deduplicated.
+    The four endpoint tests are tried in a fixed order and a pair is emitted
+    only by the first test that holds, so no deduplication shuffle is
+    needed. Each test is an equi-join on (member, day): an endpoint against
+    the days of the other period, which spreads a hot member over its days
+    and does work proportional to the matches.
     """
     me = leaves.select(
-        F.col("leave_id"), F.col("member_id"), F.col("issued_on"), F.col("approved_from"), F.col("approved_to")
+        "leave_id",
+        "member_id",
+        "issued_on",
+        F.col("approved_from").alias("a_from"),
+        F.col("approved_to").alias("a_to"),
     )
     other = leaves.where(_blocks_overlap(policy)).select(
         F.col("leave_id").alias("blocker_id"),
@@ -179,12 +190,18 @@ def interval_overlap_pairs(leaves: DataFrame, policy: Policy = DEFAULT_POLICY) -
         F.col("approved_from").alias("b_from"),
         F.col("approved_to").alias("b_to"),
     )
-    # My endpoints inside the blocker's period.
+    t1 = _within(F.col("a_from"), F.col("b_from"), F.col("b_to"))
+    t2 = _within(F.col("a_to"), F.col("b_from"), F.col("b_to"))
+    t3 = _within(F.col("b_from"), F.col("a_from"), F.col("a_to"))
+
+    # Tests 1 and 2: my endpoint on a day of the blocker's period.
     my_points = me.select(
-        "leave_id", "member_id", "issued_on", F.explode(F.array("approved_from", "approved_to")).alias("day")
-    ).where(F.col("day").isNotNull())
+        "*",
+        F.explode(F.array(F.struct(F.lit(1).alias("k"), F.col("a_from").alias("d")),
+                          F.struct(F.lit(2).alias("k"), F.col("a_to").alias("d")))).alias("p"),
+    ).select("*", "p.k", F.col("p.d").alias("day")).drop("p").where(F.col("day").isNotNull())
     b_days = other.where(valid_period(F.col("b_from"), F.col("b_to"))).select(
-        "blocker_id", "b_member", "b_issued", F.explode(F.sequence("b_from", "b_to")).alias("b_day")
+        "*", F.explode(F.sequence("b_from", "b_to")).alias("b_day")
     )
     one = my_points.join(
         b_days,
@@ -192,19 +209,23 @@ def interval_overlap_pairs(leaves: DataFrame, policy: Policy = DEFAULT_POLICY) -
         & (my_points["day"] == b_days["b_day"])
         & (b_days["blocker_id"] != my_points["leave_id"])
         & (b_days["b_issued"] <= my_points["issued_on"]),
-    ).select("leave_id", "blocker_id", "member_id")
-    # The blocker's endpoints inside my period.
-    my_days = me.where(valid_period(F.col("approved_from"), F.col("approved_to"))).select(
-        "leave_id", "member_id", "issued_on", F.explode(F.sequence("approved_from", "approved_to")).alias("day")
+    ).where((F.col("k") == 1) | ~t1)
+
+    # Tests 3 and 4: the blocker's endpoint on a day of my period.
+    my_days = me.where(valid_period(F.col("a_from"), F.col("a_to"))).select(
+        "*", F.explode(F.sequence("a_from", "a_to")).alias("day")
     )
     b_points = other.select(
-        "blocker_id", "b_member", "b_issued", F.explode(F.array("b_from", "b_to")).alias("b_day")
-    ).where(F.col("b_day").isNotNull())
+        "*",
+        F.explode(F.array(F.struct(F.lit(3).alias("k"), F.col("b_from").alias("d")),
+                          F.struct(F.lit(4).alias("k"), F.col("b_to").alias("d")))).alias("p"),
+    ).select("*", "p.k", F.col("p.d").alias("b_day")).drop("p").where(F.col("b_day").isNotNull())
     two = my_days.join(
         b_points,
         (my_days["member_id"] == b_points["b_member"])
         & (my_days["day"] == b_points["b_day"])
         & (b_points["blocker_id"] != my_days["leave_id"])
         & (b_points["b_issued"] <= my_days["issued_on"]),
-    ).select("leave_id", "blocker_id", "member_id")
-    return one.unionByName(two).distinct()
+    ).where(~t1 & ~t2 & ((F.col("k") == 3) | ~t3))
+    cols = ["leave_id", "blocker_id", "member_id"]
+    return one.select(*cols).unionByName(two.select(*cols))
