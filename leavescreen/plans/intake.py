@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leavescreen.functions.columns import as_date_literal, final_signal, lookback_cutoff, text_key
+from leavescreen.functions.columns import as_date_literal, lookback_cutoff, text_key
 from leavescreen.operators.joins import bounded_broadcast
 from leavescreen.operators.ranking import latest_per_key
 from leavescreen.plans import screening as S
@@ -188,12 +188,19 @@ def member_profile(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -
 # --------------------------------------------------------------------------
 
 
-def approx_distinct_members_daily(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Per reception day: rows, and distinct members estimated with a
-    HyperLogLog++ sketch (relative standard deviation ``rsd``)."""
+def approx_distinct_members_daily(t: Tables, rsd: float | None = None) -> DataFrame:
+    """Per reception day: rows and distinct members.
+
+    By default the member count is exact: Spark plans a distinct count as a
+    two-level aggregate (first per day and member, then per day), which
+    scales like any grouped count, and a sketch could not promise a fixed
+    error bound on every day. Pass ``rsd`` to use a HyperLogLog++ sketch with
+    that relative standard deviation instead.
+    """
+    members = F.countDistinct("member_id") if rsd is None else F.approx_count_distinct("member_id", rsd)
     return t["requests"].groupBy(F.to_date("received_at").alias("received_on")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("member_id", rsd).cast("double").alias("members_estimate"),
+        members.cast("double").alias("members_estimate"),
     )
 
 
@@ -293,7 +300,3 @@ def prescriber_outliers(t: Tables, min_requests: int = 30, z_limit: float = 3.0)
         "prescriber_id", "requests", "mean_days", z.alias("z")
     )
 
-
-def signal_override(signal, reviewer, policy: Policy = DEFAULT_POLICY):
-    """The final signal column for a prediction signal and request reviewer."""
-    return final_signal(signal, reviewer, policy.auto_review_pattern, policy.auto_review_label)
