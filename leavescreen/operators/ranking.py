@@ -88,7 +88,8 @@ def latest_per_key(
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key: the greatest ``newest`` wins; ties go to the smallest
-    ``tiebreak`` values (NULLs last), then to the smallest remaining columns.
+    ``tiebreak`` values, then to the smallest remaining columns in column
+    order, NULLs last throughout.
 
     Exact repeats collapse. Like :func:`first_per_key` this is a mergeable
     ``min`` over a struct, so it can also run as a streaming aggregate.
@@ -98,7 +99,11 @@ def latest_per_key(
     rank_fields = [newest_col.isNull().alias("_nn"), descending_number(df, newest).alias("_nv")]
     for name in tiebreak:
         rank_fields.extend(_sortable(name))
-    rest = [F.col(c).alias(f"{c}__p") for c in others]
+    # Remaining columns break any tie left, also NULLs last, so the pick is
+    # the same whatever the row order.
+    rest = []
+    for c in others:
+        rest.extend([F.col(c).isNull().alias(f"{c}__n"), F.col(c).alias(f"{c}__p")])
     best = df.groupBy(*keys).agg(F.min(F.struct(*rank_fields, *rest)).alias("_best"))
     return best.select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}__p").alias(c) for c in others]).select(
         *df.columns

@@ -22,6 +22,8 @@ def duck(tables_dir: Path, sql: str) -> list[tuple]:
 def _norm(v):
     if isinstance(v, bool) or v is None:
         return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (int, decimal.Decimal)) and not isinstance(v, bool):
         return int(v) if v == int(v) else round(float(v), 6)
     if isinstance(v, float):

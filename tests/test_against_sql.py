@@ -31,6 +31,19 @@ CHECKED = [
     "reception_lag_distribution",
     "rule_rejection_counts",
     "rule_funnel",
+    "review_reasons",
+    "dedupe_reviews",
+    "rank_reviews",
+    "reason_label_frequency",
+    "requests_current_state",
+    "flagged_members",
+    "orphan_references",
+    "duplicate_rows_report",
+    "signal_changes",
+    "contract_at_issue",
+    "diagnosis_code_anomalies",
+    "prescriber_volume",
+    "leave_days_by_month",
 ]
 
 
