@@ -379,3 +379,18 @@ def rejection_model_training(spark: SparkSession, tables_dir: str, model_root: s
         f"{root}/metrics"
     )
     return trained.scored
+
+
+# Policy review.
+
+
+def cap_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leavescreen.plans.policy_review import cap_calibration as run
+
+    return run(_t(spark, tables_dir, "requests", "leaves", "day_caps"))
+
+
+def leave_duration_by_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from leavescreen.plans.policy_review import leave_duration_by_diagnosis as run
+
+    return run(_t(spark, tables_dir, "requests", "leaves"))

@@ -44,6 +44,8 @@ CHECKED = [
     "diagnosis_code_anomalies",
     "prescriber_volume",
     "leave_days_by_month",
+    "cap_calibration",
+    "leave_duration_by_diagnosis",
 ]
 
 
