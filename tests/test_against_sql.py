@@ -46,6 +46,8 @@ CHECKED = [
     "leave_days_by_month",
     "cap_calibration",
     "leave_duration_by_diagnosis",
+    "report_by_operator",
+    "candidate_fanout",
 ]
 
 
