@@ -48,6 +48,18 @@ CHECKED = [
     "leave_duration_by_diagnosis",
     "report_by_operator",
     "candidate_fanout",
+    "member_profile",
+    "concurrent_leave_peak",
+    "top_members_by_leaves",
+    "pending_leaves_aging",
+    "resolution_mix_by_diagnosis",
+    "autovis_daily_share",
+    "signal_daily_counts",
+    "recent_green_requests",
+    "request_rule_flags",
+    "clinical_rule_flags",
+    "review_turnaround",
+    "leave_episodes",
 ]
 
 
