@@ -60,6 +60,10 @@ CHECKED = [
     "clinical_rule_flags",
     "review_turnaround",
     "leave_episodes",
+    "first_review_report",
+    "prescriber_outliers",
+    "approx_top_diagnoses",
+    "overlapping_contracts",
 ]
 
 
