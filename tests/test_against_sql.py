@@ -64,6 +64,9 @@ CHECKED = [
     "prescriber_outliers",
     "approx_top_diagnoses",
     "overlapping_contracts",
+    "contract_coverage_gaps",
+    "eligibility_report_backfill",
+    "report_repeats_across_days",
 ]
 
 
