@@ -67,6 +67,7 @@ CHECKED = [
     "contract_coverage_gaps",
     "eligibility_report_backfill",
     "report_repeats_across_days",
+    "approx_distinct_members_daily",
 ]
 
 
