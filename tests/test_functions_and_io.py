@@ -87,3 +87,16 @@ def test_audit_sample_is_a_stable_subset(spark):
     assert k == b.count()
     assert abs(k - 0.25 * m) <= 4 * (0.25 * 0.75 * m) ** 0.5 + 1
     assert a.subtract(report).count() == 0
+
+
+def test_run_summary_counts_repeats_and_zero(spark):
+    data = baseline()
+    data["contracts"].append(data["contracts"][0])  # two identical report rows
+    t = tables(spark, data)
+    run_ts = dt.datetime(2024, 1, 15, 23, 59, 59, tzinfo=dt.timezone.utc)
+    row = report_runs.report_run_summary(t, dt.date(2024, 1, 15), run_ts).collect()
+    assert [(r["run_stamp"], r["as_of"], r["report_rows"]) for r in row] == [
+        ("20240115_235959", dt.date(2024, 1, 15), 2)
+    ]
+    sunday = report_runs.report_run_summary(t, dt.date(2024, 1, 14), run_ts).collect()
+    assert [r["report_rows"] for r in sunday] == [0]
