@@ -1,0 +1,43 @@
+"""Connected components by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leavescreen.llm.storage import checkpointed
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select("b", "a"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("w"), F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, F.col("u") == F.col("w")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("w"), "m")
+    others = edges.join(least, F.col("a") == F.col("w")).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return others.union(least)
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is connected to, for
+    every node of the undirected ``edges`` (columns ``a`` and ``b``, long).
+
+    All steps are joins and minima; a node with very many neighbours is never
+    gathered in one place. Edges from a node to itself are ignored.
+    """
+    current = checkpointed(
+        edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    state = None
+    while True:
+        totals = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if totals == state:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                current.select("b", "b").distinct()
+            )
+        state = totals
+        current = checkpointed(_small_star(_large_star(current).distinct()).distinct())

@@ -21,7 +21,7 @@ from leavescreen.llm.storage import checkpointed
 from leavescreen.llm.words import byte_hasher, covered, mixed, split_words, text_slices, window_hashes
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-STYLE_COUNTS = ["n_lines", "n_marks", "n_capitals"]
+STYLE_COUNTS = ["n_lines", "n_marks", "n_capitals", "n_echoes"]
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WIDTH = 8
 
@@ -35,10 +35,11 @@ MAX_REPEAT_PERCENT = 30
 # of very uniform texts don't reject small differences.
 MEASURES = {
     "symbol_share": ("n_symbols / word_chars", 0.03),
-    "mark_share": ("n_marks / word_chars", 0.06),
+    "mark_share": ("n_marks / word_chars", 0.08),
     "capital_share": ("n_capitals / word_chars", 0.10),
     "word_length": ("word_chars / n_words", 1.5),
-    "repeated_line_share": ("n_dup_lines / n_lines", 0.25),
+    "repeated_line_share": ("n_dup_lines / n_lines", 0.5),
+    "echo_share": ("n_echoes / n_words", 0.15),
 }
 SPREADS = 6
 RANKS = (0.25, 0.5, 0.75)
@@ -89,7 +90,13 @@ def _slice_counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     twice[order[1:][equal]] = True
     twice[order[:-1][equal]] = True
     repeated_words = per_text(covered(len(words.hashes), starts[twice], REPEAT_WIDTH), words.bounds)
-    return [words.counts, word_chars, symbols, repeated_lines, repeated_words, lines, marks, capitals]
+
+    echoes = np.zeros(len(words.hashes), bool)
+    echoes[1:] = words.hashes[1:] == words.hashes[:-1]
+    first_words = words.bounds[:-1][words.counts > 0]
+    echoes[first_words] = False
+    style = [lines, marks, capitals, per_text(echoes, words.bounds)]
+    return [words.counts, word_chars, symbols, repeated_lines, repeated_words, *style]
 
 
 def _of_text(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ def byte_hasher(data: np.ndarray, lower: bool = False) -> SpanHasher:
     return SpanHasher((_LOWERED if lower else _BYTE_VALUES)[data])
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut an Arrow string array into slices ``(first row, bytes, offsets)``;
     a null text is an empty one."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -79,7 +79,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), n)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
