@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,11 @@ def restored_id(column: str):
     return F.when(F.col(column) != NO_ID, F.col(column))
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the folder in ``spark.checkpoint.dir`` and read them
-    back, so that a lost executor costs no recomputation of earlier steps.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, which all executors share.
 
     Only a local session without that setting gets a folder of its own.
     """
-    spark = rows.sparkSession
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = context.getConf().get("spark.checkpoint.dir")
@@ -39,4 +38,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="leavescreen-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, so that a lost
+    executor costs no recomputation of earlier steps."""
+    shared_folder(rows.sparkSession)
     return rows.checkpoint(eager=True)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as a Parquet table in the shared folder and read it back."""
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
