@@ -12,8 +12,8 @@ least that deep, of the corpus's suffix tree. The tree is built in parts:
    deep node; the earliest keeps its words and the others mark theirs.
 3. Marked windows return to their documents as stretches of words to remove.
 
-Only windows that are new within a batch of documents are sent on. So however
-many copies a passage has, each part gets it from each batch once at most.
+Only windows that are new within a batch of many documents are sent on. So
+however many copies a passage has, each part gets it once a batch at most.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ WINDOW = 20
 PREFIX = 8
 # Bytes of each path's fingerprint; paths are only compared within a part.
 PATH_BYTES = 5
+# Windows are compared within so many at once before they are sent on.
+WINDOWS_AT_ONCE = 1_500_000
 
 
 def _runs(*breaks: np.ndarray) -> np.ndarray:
@@ -87,14 +89,18 @@ def _suffixes(window: int):
         for batch in batches:
             batch = batch.take(pc.sort_indices(batch.column("doc_id")))
             doc_ids = batch.column("doc_id").to_numpy()
-            found = []
+            found, held = [], 0
             for first, data, offsets in text_slices(batch.column("text")):
+                if held > WINDOWS_AT_ONCE:
+                    yield _part_rows(*(np.concatenate(x) for x in zip(*found, strict=True)), window)
+                    found, held = [], 0
                 words = split_words(data, offsets)
                 paths, starts = window_hashes(words, window)
                 if len(paths):
                     owner = np.searchsorted(words.bounds, starts, side="right") - 1
                     parts = _least_prefix(words.hashes, window)[starts]
                     found.append((paths, parts, doc_ids[first + owner], starts - words.bounds[owner]))
+                    held += len(paths)
             if found:
                 yield _part_rows(*(np.concatenate(x) for x in zip(*found, strict=True)), window)
 
