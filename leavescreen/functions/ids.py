@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Weights applied to body digits from the rightmost one leftwards.
 CHECK_WEIGHTS = (2, 3, 4, 5, 6, 7, 2, 3)
-ID_PATTERN = r"^[0-9]{7,8}-[0-9K]$"
+ID_PATTERN = r"^[0-9]{7,8}-[0-9K]\z"
 
 
 def expected_check(body: Column) -> Column:

@@ -8,11 +8,15 @@ parameters default to :data:`DEFAULT_AS_OF`; schedulers pass their own.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leavescreen.plans import contracts, intake, leaves, quality, report_runs, reviews, screening
+from leavescreen.plans.statements import PRESCRIBERS_BY_EMPLOYER
+from leavescreen.sources.sql import run_sql
 from leavescreen.sources.tables import load_tables
+from leavescreen.streaming.common import new_run_root
 
 # Run date used when a caller gives none (a Monday, so the look-back window
 # spans the weekend).
@@ -43,6 +47,31 @@ def eligibility_report(spark: SparkSession, tables_dir: str, as_of: dt.date = DE
     return screening.eligibility_report(_t(spark, tables_dir, *REPORT_INPUTS), as_of)
 
 
+def daily_screening_run(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_root: str | None = None
+) -> DataFrame:
+    """Write the day's report and decisions (by default to a new folder under
+    the shared checkpoint folder), log the message and return the decisions."""
+    out_root = out_root or new_run_root(spark, "daily_screening_run")
+    message, decisions = report_runs.run_daily_screening(_t(spark, tables_dir, *REPORT_INPUTS), as_of, out_root)
+    logging.getLogger(__name__).info(message)
+    return decisions
+
+
+def backfill_reports(spark: SparkSession, tables_dir: str, from_date: dt.date, to_date: dt.date, path: str) -> None:
+    """Recompute and write the reports of a range of run dates."""
+    report_runs.write_backfill(_t(spark, tables_dir, *REPORT_INPUTS), from_date, to_date, path)
+
+
+def sql_query(spark: SparkSession, tables_dir: str, statement: str) -> DataFrame:
+    """The result of any SELECT statement over the nine tables."""
+    return run_sql(spark, _t(spark, tables_dir), statement)
+
+
+def prescribers_by_employer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sql_query(spark, tables_dir, PRESCRIBERS_BY_EMPLOYER)
+
+
 def candidate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.candidate_rows(
         _t(spark, tables_dir, "predictions", "requests", "leaves", "reasons", "beneficiaries", "contracts")

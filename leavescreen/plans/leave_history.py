@@ -123,10 +123,9 @@ def leave_flags(probe: DataFrame, history: DataFrame, policy: Policy = DEFAULT_P
         .withColumn("kind", F.lit(1))
     )
     probes = single.unionByName(span)
-    # The stats side has one row per (member, day), so its hash partitions
-    # are evenly sized whatever a member's volume; hashing it avoids sorting
-    # the several-times-larger probe side.
-    joined = probes.join(stats.hint("shuffle_hash"), ["member_id", "day"], "left")
+    # The stats side has one row per (member, day), so a member with many
+    # leaves is spread over its days.
+    joined = probes.join(stats, ["member_id", "day"], "left")
     me_o, me_id, kind = F.col("o"), F.col("leave_id"), F.col("kind")
     overlap = (
         F.when(kind == 0, exists_other_not_later(F.col("cov_lo"), F.col("cov_hi"), me_o, me_id))

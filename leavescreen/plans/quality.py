@@ -22,41 +22,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def input_quality_report(t: Tables) -> DataFrame:
     """Per (table, column): rows, NULLs and distinct non-NULL values.
 
-    Each table is unpivoted to (column, value-as-text) once; distinct values
-    are then counted with a two-level aggregate (dedupe per column and value,
-    then count per column), both with map-side combining.
+    Each table is unpivoted to (column, value-as-text) once. Counting every
+    value, NULL included, per column gives all three numbers, and values are
+    combined before the shuffle. The columns of an empty table have zeros.
     """
     frames = []
     for name in schemas.INPUTS:
-        df = t[name]
-        cols = df.columns
-        rows = df.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(c) for c in cols])
-        non_null = rows.select(
-            "row_count",
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("filled")) for c in cols])).alias(
-                "s"
-            ),
-        ).select("row_count", "s.column_name", "s.filled")
-        long = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols])
-            ).alias("s")
-        ).select("s.column_name", "s.v")
-        distinct = (
-            long.where(F.col("v").isNotNull())
-            .groupBy("column_name", "v")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("distinct_values"))
-        )
-        profile = non_null.join(distinct, "column_name", "left").select(
-            F.lit(name).alias("table_name"),
-            "column_name",
-            F.col("row_count").cast("bigint"),
-            (F.col("row_count") - F.col("filled")).cast("bigint").alias("null_count"),
-            F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in t[name].columns])
+        values = t[name].select(F.inline(cells)).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+        columns = t[name].sparkSession.createDataFrame([(c,) for c in t[name].columns], "column_name string")
+        counted = values.groupBy("column_name").agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("null_count"), F.count("v").alias("distinct_values")
         )
-        frames.append(profile)
+        counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_values")]
+        frames.append(columns.join(counted, "column_name", "left").select(F.lit(name).alias("table_name"), "column_name", *counts))
     return _union(frames)
 
 
@@ -145,5 +124,5 @@ def diagnosis_code_anomalies(t: Tables) -> DataFrame:
     """Request diagnosis codes that are NULL or not one upper-case letter and
     two digits, with their frequency."""
     code = F.col("diagnosis_code")
-    odd = t["requests"].where(code.isNull() | ~code.rlike(r"^[A-Z][0-9]{2}$"))
+    odd = t["requests"].where(code.isNull() | ~code.rlike(r"^[A-Z][0-9]{2}\z"))
     return odd.groupBy("diagnosis_code").agg(F.count(F.lit(1)).alias("row_count"))

@@ -43,6 +43,9 @@ from leavescreen.policy import DEFAULT_POLICY, Policy
 
 Tables = dict[str, DataFrame]
 
+# Parts into which a member's leave history is dealt when it is searched.
+HISTORY_PARTS = 16
+
 RULE_IDS = tuple(f"R{i:02d}" for i in range(1, 17))
 
 
@@ -218,12 +221,33 @@ def _keep_clean_history(cands: DataFrame, t: Tables, policy: Policy) -> DataFram
     overlapping earlier leave."""
     leaves = t["leaves"]
     probe = keep_matching(leaves, cands.select(F.col("l_leave_id").alias("_id")), F.col("leave_id") == F.col("_id"))
-    history = keep_matching(leaves, cands.select(F.col("l_member_id").alias("_m")), F.col("member_id") == F.col("_m"))
+    history = _history_in_reach(probe, leaves)
     flags = leave_flags(probe, history, policy)
     clean = flags.where(F.col("no_bad_predecessor") & F.col("no_overlap")).select(F.col("leave_id").alias("ok_id"))
     return keep_matching(cands, clean, F.col("l_leave_id") == F.col("ok_id"))
 
 
+def _history_in_reach(probe: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The leaves of the probed members that can matter to a probed leave:
+    those whose approved period touches the days from before a member's first
+    probed day to the last one.
+
+    Each member's reach is one row. It is copied for every part of a member's
+    history, so a member with very many leaves is spread over tasks.
+    """
+    days = F.array("start_on", "approved_from", "approved_to")
+    reach = probe.groupBy(F.col("member_id").alias("_member")).agg(
+        F.date_sub(F.min(F.array_min(days)), 1).alias("_first"), F.max(F.array_max(days)).alias("_last")
+    )
+    reach = reach.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_PARTS - 1))))
+    part = F.pmod(F.xxhash64("leave_id"), F.lit(HISTORY_PARTS)).cast("int")
+    touches = (F.greatest("approved_from", "approved_to") >= F.col("_first")) & (
+        F.least("approved_from", "approved_to") <= F.col("_last")
+    )
+    same = (F.col("member_id") == F.col("_member")) & (part == F.col("_part"))
+    return leaves.join(reach, same & touches).select(*leaves.columns)
+
+
 def project_report(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The six report columns. folio is prefix, '-', request number; NULL
     when either part is NULL."""
@@ -443,7 +467,7 @@ def _rows_passing(rules: list[str]) -> Column:
     """Candidate rows (after fan-out) passing every rule in ``rules``."""
     base = [r for r in rules if r != "R10"]
     weight = F.col("tenure_rows") if "R10" in rules else F.col("fan_rows")
-    return F.sum(F.when(_all_true(base), weight).otherwise(0))
+    return F.coalesce(F.sum(F.when(_all_true(base), weight).otherwise(0)), F.lit(0))
 
 
 def rule_rejection_counts(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -459,7 +483,8 @@ def rule_rejection_counts(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_PO
         else:
             failing = F.sum(F.when(~F.col(r), F.col("fan_rows")).otherwise(0))
             only = F.sum(F.when(~F.col(r) & _all_true(others), F.col("tenure_rows")).otherwise(0))
-        aggs.append(F.struct(F.lit(r).alias("rule_id"), failing.alias("failing_rows"), only.alias("only_rule_rows")))
+        counts = [F.coalesce(failing, F.lit(0)).alias("failing_rows"), F.coalesce(only, F.lit(0)).alias("only_rule_rows")]
+        aggs.append(F.struct(F.lit(r).alias("rule_id"), *counts))
     one = o.agg(F.array(*aggs).alias("rows"))
     return one.select(F.inline("rows")).select(
         "rule_id", F.col("failing_rows").cast("bigint"), F.col("only_rule_rows").cast("bigint")

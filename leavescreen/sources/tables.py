@@ -61,7 +61,8 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     on every call, single files once per version.
     """
     version = _file_version(spark, path)
-    key = (id(spark._jsparkSession), path, name, version)
+    session = (spark.sparkContext.applicationId, spark._jsparkSession.sessionUUID())
+    key = (*session, path, name, version)
     if version[0] != "dir" and key in _CHECKED:
         return _CHECKED[key]
     df = check_schema(spark.read.parquet(path), schemas.INPUTS[name], name)

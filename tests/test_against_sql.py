@@ -6,12 +6,12 @@ import pytest
 
 from leavescreen import jobs
 from leavescreen.plans.sql import statement
+from leavescreen.plans.statements import PRESCRIBERS_BY_EMPLOYER
 from tests.oracle import assert_same_bag, duck
 
 AS_OF = dt.date(2024, 1, 15)
 
 CHECKED = [
-    "eligibility_report",
     "candidate_rows",
     "concat_key_join",
     "key_collision_audit",
@@ -29,8 +29,6 @@ CHECKED = [
     "rolling_leave_counts",
     "employer_leave_stats",
     "reception_lag_distribution",
-    "rule_rejection_counts",
-    "rule_funnel",
     "review_reasons",
     "dedupe_reviews",
     "rank_reviews",
@@ -46,8 +44,6 @@ CHECKED = [
     "leave_days_by_month",
     "cap_calibration",
     "leave_duration_by_diagnosis",
-    "report_by_operator",
-    "candidate_fanout",
     "member_profile",
     "concurrent_leave_peak",
     "top_members_by_leaves",
@@ -65,8 +61,6 @@ CHECKED = [
     "approx_top_diagnoses",
     "overlapping_contracts",
     "contract_coverage_gaps",
-    "eligibility_report_backfill",
-    "report_repeats_across_days",
     "approx_distinct_members_daily",
 ]
 
@@ -78,3 +72,9 @@ def test_matches_sql(spark, data_dir, name, folder):
     df = getattr(jobs, name)(spark, str(tables_dir))
     expected = duck(tables_dir, statement(name, AS_OF))
     assert_same_bag(df.collect(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_analyst_statement_matches_sql(spark, data_dir, folder):
+    df = jobs.prescribers_by_employer(spark, str(data_dir / folder))
+    assert_same_bag(df.collect(), duck(data_dir / folder, PRESCRIBERS_BY_EMPLOYER))

@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 
 from leavescreen import jobs, schemas
-from leavescreen.plans.quality import ID_COLUMNS
+from leavescreen.functions.ids import id_problem
+from leavescreen.plans.quality import ID_COLUMNS, diagnosis_code_anomalies
 
 WEIGHTS = (2, 3, 4, 5, 6, 7, 2, 3)
 
@@ -55,3 +56,11 @@ def test_input_quality_report(spark, data_dir, frames):
         for c in df.columns:
             expected[(name, c)] = (len(df), int(df[c].isna().sum()), int(df[c].dropna().nunique()))
     assert got == expected
+
+
+def test_a_trailing_newline_is_not_part_of_a_good_value(spark):
+    # Made-up ids and codes; the first of each is well formed.
+    ids = spark.createDataFrame([("7654321-6",), ("7654321-6\n",)], "v string")
+    assert [r[0] for r in ids.select(id_problem(ids["v"])).collect()][1] == "format"
+    requests = spark.createDataFrame([("J06",), ("J06\n",)], "diagnosis_code string")
+    assert [r[0] for r in diagnosis_code_anomalies({"requests": requests}).collect()] == ["J06\n"]
