@@ -24,6 +24,7 @@ SEGMENT_BITS = 16
 QUERY_BLOCK = 4096
 CODE_BLOCK = 8192
 PROBES_AT_ONCE = 2_000_000
+MOST_TASKS = 20_000
 
 
 def sign_codes(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -145,6 +146,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         return rows.withColumnsRenamed({"own": "i", "other": "j"} if asks else {"own": "j", "other": "i"})
 
     pairs = dealt(queries, query_blocks, code_blocks, True).unionByName(dealt(codes, code_blocks, query_blocks, False))
+    # A partition for each pair of blocks: they are small, but long to search.
+    pairs = pairs.repartition(min(code_blocks * query_blocks, MOST_TASKS), "i", "j")
     found = pairs.groupBy("i", "j").applyInArrow(_search_block(k), _FOUND)
     best = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
