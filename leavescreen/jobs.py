@@ -155,8 +155,13 @@ def diagnosis_cap_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intake.diagnosis_cap_violations(_t(spark, tables_dir, "requests", "day_caps"))
 
 
-def requests_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intake.requests_current_state(_t(spark, tables_dir, "requests"))
+def requests_current_state(spark: SparkSession, tables_dir: str, table: str | None = None, load: int = 0) -> DataFrame:
+    """Merge the requests as load number ``load`` into the current-state table
+    at ``table`` (a fresh one under spark.checkpoint.dir by default), and
+    return that table."""
+    table = table or new_run_root(spark, "current_requests")
+    intake.upsert_requests(spark, _t(spark, tables_dir, "requests")["requests"], table, load)
+    return intake.current_requests(spark, table)
 
 
 def member_profile(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

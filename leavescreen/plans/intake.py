@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leavescreen import schemas
 from leavescreen.functions.columns import as_date_literal, lookback_cutoff, text_key
 from leavescreen.operators.joins import bounded_broadcast
 from leavescreen.operators.ranking import latest_per_key
 from leavescreen.plans import screening as S
 from leavescreen.policy import DEFAULT_POLICY, Policy
+from leavescreen.sources.loads import read_upserted, upsert
 
 Tables = dict[str, DataFrame]
 
@@ -140,10 +142,29 @@ def diagnosis_cap_violations(t: Tables) -> DataFrame:
     )
 
 
-def requests_current_state(t: Tables) -> DataFrame:
+# Requests are numbered as they arrive, so a load touches few ranges of numbers.
+NUMBERS_PER_PART = 1_000_000
+
+
+def newest_requests(requests: DataFrame) -> DataFrame:
     """One row per (request_no, member_id): the most recently loaded version
     (ties: smallest reviewer, then smallest reception, NULLs last)."""
-    return latest_per_key(t["requests"], ["request_no", "member_id"], "loaded_at", ["reviewer", "received_at"])
+    return latest_per_key(requests, ["request_no", "member_id"], "loaded_at", ["reviewer", "received_at"])
+
+
+def upsert_requests(spark: SparkSession, requests: DataFrame, path: str, load: int) -> None:
+    """Merge a load of requests into the current-state table at ``path``.
+
+    An older version never replaces a newer one, and applying a load again
+    changes nothing.
+    """
+    part = F.coalesce(F.floor(F.col("request_no") / NUMBERS_PER_PART), F.lit(-1)).cast("int")
+    upsert(spark, requests, path, load, part, newest_requests)
+
+
+def current_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The current-state table: one row per (request_no, member_id)."""
+    return read_upserted(spark, path, schemas.REQUESTS)
 
 
 def member_profile(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -168,9 +168,15 @@ def _within(p: Column, lo: Column, hi: Column) -> Column:
 
 
 def interval_overlap_pairs(leaves: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Ordered pairs (leave, blocker) where the blocker is another blocking
-    leave of the member, issued no later, and some approved endpoint of one
-    lies in the other's approved period (closed; NULLs never match).
+    """Ordered pairs (leave, blocker) of overlapping leaves."""
+    return overlap_pairs_between(leaves, leaves, policy)
+
+
+def overlap_pairs_between(leaves: DataFrame, blockers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Pairs of a row of ``leaves`` and a row of ``blockers``, where the
+    latter is another blocking leave of the member, issued no later, and some
+    approved endpoint of one lies in the other's approved period (closed;
+    NULLs never match).
 
     The four endpoint tests are tried in a fixed order and a pair is emitted
     only by the first test that holds, so no deduplication shuffle is
@@ -185,7 +191,7 @@ def interval_overlap_pairs(leaves: DataFrame, policy: Policy = DEFAULT_POLICY) -
         F.col("approved_from").alias("a_from"),
         F.col("approved_to").alias("a_to"),
     )
-    other = leaves.where(_blocks_overlap(policy)).select(
+    other = blockers.where(_blocks_overlap(policy)).select(
         F.col("leave_id").alias("blocker_id"),
         F.col("member_id").alias("b_member"),
         F.col("issued_on").alias("b_issued"),

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ CATEGORICAL = [
     "auto_reviewed_s",
 ]
 NUMERIC = ["days_requested_f", "reception_hour", "reception_weekday", "prescriber_requests"]
+HASHED_FEATURES = 1024
 DEFAULT_CUTOFF = dt.date(2024, 10, 1)
 
 
@@ -64,6 +65,7 @@ def examples(t: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         "leave_type",
         "channel_code",
         "prescriber_id",
+        "predicted_on",
     )
     volume = t["predictions"].groupBy(F.col("prescriber_id").alias("v_prescriber")).agg(
         F.count(F.lit(1)).alias("prescriber_requests")
@@ -72,11 +74,12 @@ def examples(t: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     joined = ql.join(
         p, text_key(ql["request_no"], ql["member_id"]) == text_key(p["p_request_no"], p["p_member_id"]), "left"
     )
-    return joined.select(
+    rows = joined.select(
         "request_no",
         "member_id",
         "leave_id",
         "issued_on",
+        "predicted_on",
         F.col("resolution_code").isin(*policy.bad_predecessor_resolutions).cast("double").alias("label"),
         F.coalesce(F.col("diagnosis_group"), F.lit("?")).alias("diagnosis_group"),
         F.coalesce(F.col("diagnosis_code"), F.lit("?")).alias("diagnosis_code"),
@@ -94,16 +97,16 @@ def examples(t: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         F.coalesce(F.weekday("received_at").cast("double"), F.lit(-1.0)).alias("reception_weekday"),
         F.coalesce(F.col("prescriber_requests").cast("double"), F.lit(0.0)).alias("prescriber_requests"),
     )
+    # Predictions that split the same text key differently match one request.
+    return latest_per_key(rows, ["request_no", "member_id"], "predicted_on").drop("predicted_on")
 
 
 def pipeline(seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features")
+    # Hashing needs no list of all values on the driver, however many there are.
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="categories", numFeatures=HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=["categories", *NUMERIC], outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    return Pipeline(stages=[hasher, assembler, gbt])
 
 
 def train_and_score(t: Tables, cutoff: dt.date = DEFAULT_CUTOFF, model_path: str | None = None) -> TrainedModel:

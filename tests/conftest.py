@@ -11,8 +11,11 @@ from leavescreen.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    s = build_session("local[4]", app_name="leavescreen-tests", shuffle_partitions=2)
+def spark(tmp_path_factory) -> SparkSession:
+    folder = str(tmp_path_factory.mktemp("checkpoints"))
+    extra = {"spark.checkpoint.dir": folder}
+    s = build_session("local[4]", app_name="leavescreen-tests", shuffle_partitions=2, extra=extra)
+    s.sparkContext.setCheckpointDir(folder)
     s.sparkContext.setLogLevel("ERROR")
     return s
 

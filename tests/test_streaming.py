@@ -2,13 +2,15 @@
 state folder. All rows are made up for the tests."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
+from leavescreen.plans.intake import clinical_rule_flags, current_requests, request_rule_flags, upsert_requests
 from leavescreen.plans.leave_history import interval_overlap_pairs
 from leavescreen.streaming import jobs as S
 from leavescreen.streaming.common import read_stream
-from tests.builders import frame, other_leave
+from tests.builders import baseline, frame, other_leave, tables as built
 
 TS = dt.datetime
 
@@ -81,7 +83,72 @@ def test_prediction_matching_stream_equals_batch(spark, tmp_path):
     _write(spark, tables, "predictions", 1, preds)
     S.start_prediction_matching(read_stream(spark, tables, "predictions"), reqs, root).awaitTermination()
     S.start_prediction_matching(read_stream(spark, tables, "predictions"), reqs, root).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    got = sorted(tuple(r) for r in S.read_prediction_matches(spark, root).collect())
     # 12 + '3' matches both '12'+'3' and '1'+'23'.
     assert [(g[0], g[4]) for g in got] == [(12, 1), (12, 12)]
-    assert spark.read.parquet(f"{root}/out").where(F.col("request_no") == 99).count() == 0
+    assert S.read_prediction_matches(spark, root).where(F.col("request_no") == 99).count() == 0
+
+
+def test_overlap_alerts_over_shuffled_batches_equal_the_batch_job(spark, tmp_path):
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "state")
+    draw = random.Random(3)
+    day = dt.date(2024, 1, 1)
+    rows = []
+    for n in range(90):
+        begin = day + dt.timedelta(draw.randrange(60))
+        # Some periods are inverted or lack an end.
+        end = draw.choice([None, *[begin + dt.timedelta(draw.randrange(-2, 12)) for _ in range(9)]])
+        rows.append(other_leave(begin, end, n, begin, draw.choice([1, 1, 2]), draw.choice([1, 1, 8]), member=draw.choice("12")))
+    draw.shuffle(rows)
+    for part in range(3):
+        _write(spark, tables, "leaves", part, rows[part * 30 : part * 30 + 30])
+        S.start_overlap_alerts(read_stream(spark, tables, "leaves"), root).awaitTermination()
+    expected = sorted(tuple(r) for r in interval_overlap_pairs(frame(spark, "leaves", rows)).collect())
+    assert len(expected) > 50
+    assert sorted(tuple(r) for r in S.read_overlap_alerts(spark, root).collect()) == expected
+
+
+def test_current_table_has_one_newest_row_per_key(spark, tmp_path):
+    path = str(tmp_path / "table")
+
+    def apply(load, *rows):
+        upsert_requests(spark, frame(spark, "requests", list(rows)), path, load)
+        return sorted((r["request_no"], r["member_id"], r["reviewer"]) for r in current_requests(spark, path).collect())
+
+    far = 5_000_000
+    first = apply(0, _request(1, "7", "b", TS(2024, 1, 2)), _request(far, "7", "x", TS(2024, 1, 1)))
+    assert first == [(1, "7", "b"), (far, "7", "x")]
+    newer = [_request(1, "7", "a", TS(2024, 1, 3)), _request(1, "8", "c", TS(2024, 1, 3))]
+    expected = [(1, "7", "a"), (1, "8", "c"), (far, "7", "x")]
+    assert apply(1, *newer) == expected
+    # The same load again, as after a failure, and an older version.
+    assert apply(1, *newer) == expected
+    assert apply(2, *newer, _request(1, "7", "z", TS(2023, 1, 1))) == expected
+
+
+def test_prescreen_alerts_pass_all_nine_flags(spark, tmp_path):
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "state")
+    data = baseline()
+    good = data["requests"][0]
+    # Column by column, a value that fails a rule.
+    bad = {7: "S", 8: 25, 9: "MATRONA", 11: None, 5: "AutVis1"}
+    data["requests"] = [good, good] + [(*good[:i], v, *good[i + 1 :]) for i, v in bad.items()]
+    data["requests"].append((*good[:8], 20, "MEDICO", "PSIQUIATRICAS", *good[11:]))
+    data["requests"].append((*good[:11], "J00", good[12]))
+    t = built(spark, data)
+    for part in (data["requests"][:4], data["requests"][4:], []):
+        if part:
+            _write(spark, tables, "requests", 1, part)
+        stream = read_stream(spark, tables, "requests")
+        S.start_prescreen_alerts(stream, t["predictions"], t["day_caps"], root).awaitTermination()
+    alerts = [tuple(r) for r in S.read_prescreen_alerts(spark, root).collect()]
+    assert alerts == [(12, "3", good[12], "Z00")] * 2
+
+    one_by_one = []
+    for row in data["requests"]:
+        single = t | {"requests": frame(spark, "requests", [row])}
+        of_request = request_rule_flags(single, dt.date(2024, 1, 15)).drop("reception_window").first()
+        flags = [v for v in (*of_request, *clinical_rule_flags(single).first()) if isinstance(v, bool)]
+        assert len(flags) == 9
+        one_by_one.append(all(flags))
+    assert sum(one_by_one) == len(alerts)
