@@ -126,6 +126,6 @@ def mixed_documents(documents: DataFrame, weights: DataFrame | None = None) -> D
 
 def in_mixed_order(documents: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """The documents themselves, sorted over all partitions by their place in the mixture."""
-    columns = documents.columns
-    mixed = mixed_sources(documents, "source", ["doc_id"], weights)
-    return mixed.orderBy(F.col("slot").asc_nulls_last(), "place").select(*columns)
+    rows = documents.select("doc_id", "source", F.struct("*").alias("_row"))
+    mixed = mixed_sources(rows, "source", ["doc_id"], weights)
+    return mixed.orderBy(F.col("slot").asc_nulls_last(), "place").select("_row.*")

@@ -302,6 +302,8 @@ def document_groups(documents: DataFrame, width: int = 3, percent: int = 85) ->
 
 
 def without_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that have a near copy with a smaller id."""
+    """The documents without those that have a near copy with a smaller id.
+
+    Rows that share an id are one document: they stay or go together."""
     dropped = near_groups(documents, width, percent).where("id != component_id").select("id")
-    return documents.join(dropped, row_id("doc_id") == F.col("id"), "left_anti")
+    return documents.join(dropped, row_id("doc_id") == dropped["id"], "left_anti")

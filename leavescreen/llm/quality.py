@@ -209,4 +209,5 @@ def document_quality(documents: DataFrame) -> DataFrame:
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """The documents that are kept, with their own columns."""
-    return judged(documents).where("kept").select(*documents.columns)
+    rows = documents.select("text", "lang", "source", F.struct("*").alias("_row"))
+    return judged(rows).where("kept").select("_row.*")
