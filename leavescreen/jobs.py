@@ -124,6 +124,19 @@ def report_repeats_across_days(
     return report_runs.report_repeats_across_days(_t(spark, tables_dir, *REPORT_INPUTS), from_date, to_date)
 
 
+def member_rule_history(
+    spark: SparkSession,
+    tables_dir: str,
+    from_date: dt.date = DEFAULT_AS_OF,
+    to_date: dt.date = DEFAULT_AS_OF + dt.timedelta(days=6),
+) -> DataFrame:
+    return report_runs.member_rule_history(_t(spark, tables_dir, *REPORT_INPUTS), from_date, to_date)
+
+
+def screening_backtest(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return report_runs.screening_backtest(_t(spark, tables_dir, *REPORT_INPUTS), as_of)
+
+
 # Prediction and request intake.
 
 

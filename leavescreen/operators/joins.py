@@ -1,14 +1,10 @@
-"""Join operators: composite text keys, size-checked lookups, existence tests."""
+"""Join operators: size-checked lookups, skewed keys, existence tests."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leavescreen.functions.columns import text_key
-
 # Lookups whose planned size is above this are joined by the optimizer's own
 # choice (adaptive execution broadcasts them only if their runtime size is small).
 LOOKUP_MAX_BYTES = 64 * 1024 * 1024
@@ -29,24 +25,21 @@ def bounded_broadcast(lookup: DataFrame, max_bytes: int = LOOKUP_MAX_BYTES) -> D
     return lookup
 
 
-def concat_key_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_cols: Sequence[str],
-    right_cols: Sequence[str],
-    how: str = "left",
-) -> DataFrame:
-    """Join rows whose number-then-text keys are equal as text.
+# Parts into which the rows of one key are dealt when they meet a lookup.
+KEY_PARTS = 16
+
 
-    ``left_cols`` and ``right_cols`` are (number column, text column) pairs; the
-    key is the number as decimal text followed directly by the text, so 123 with
-    '45-6' matches 1234 with '5-6'. A NULL part makes the key NULL, which never
-    matches. Both sides are shuffled on the key, which spreads a member with
-    many requests across partitions because the request number is part of it.
+def join_in_parts(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str, deal: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a lookup on a key that can hold a large share of them.
+
+    The rows of a key are dealt into parts by the column ``deal``, and the
+    lookup is copied for every part, so no task gets all rows of a key. Meant
+    for lookups with few rows for each key.
     """
-    lk = text_key(left[left_cols[0]], left[left_cols[1]])
-    rk = text_key(right[right_cols[0]], right[right_cols[1]])
-    return left.join(right, lk == rk, how)
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(deal), F.lit(KEY_PARTS)).cast("int"))
+    copies = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
+    same = (F.col(key) == F.col(lookup_key)) & (F.col("_part") == F.col("_copy"))
+    return dealt.join(copies, same, how).drop("_part", "_copy")
 
 
 def exclude_matching(df: DataFrame, other: DataFrame, on: Column | str | list, condition: Column | None = None) -> DataFrame:
@@ -84,8 +77,3 @@ def within_interval(
     ).where(F.col("_iv_lo").isNotNull() & F.col("_iv_hi").isNotNull() & (F.col("_iv_lo") <= F.col("_iv_hi")))
     cond = (df[key] == right["_iv_key"]) & df[point].between(right["_iv_lo"], right["_iv_hi"])
     return df.join(right, cond, "left_semi")
-
-
-def enrich(df: DataFrame, lookup: DataFrame, on: Column | str | list, how: str = "left") -> DataFrame:
-    """Attach ``lookup`` columns; a size-checked broadcast when it is small."""
-    return df.join(bounded_broadcast(lookup), on, how)

@@ -37,7 +37,7 @@ from leavescreen.functions.columns import (
     month_boundaries,
     text_key,
 )
-from leavescreen.operators.joins import bounded_broadcast, exclude_matching, keep_matching, within_interval
+from leavescreen.operators.joins import bounded_broadcast, exclude_matching, join_in_parts, keep_matching, within_interval
 from leavescreen.plans.leave_history import leave_flags
 from leavescreen.policy import DEFAULT_POLICY, Policy
 
@@ -263,7 +263,7 @@ def eligibility_report(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLIC
     pairs = member_pairs(t).where(
         tenure_passes(F.col("m_credited_months"), F.col("m_valid_from"), as_date_literal(as_of), policy)
     )
-    rows = base.join(pairs, base["q_member_id"] == pairs["m_member_id"], "inner")
+    rows = join_in_parts(base, pairs, "q_member_id", "m_member_id", deal="q_request_no")
     return project_report(rows, policy)
 
 
@@ -293,7 +293,7 @@ def reports_for_dates(t: Tables, from_date: dt.date, to_date: dt.date, policy: P
         received_on() >= lookback_cutoff(F.col("as_of"), policy.monday_lookback_days, policy.other_lookback_days)
     )
     pairs = member_pairs(t)
-    rows = dated.join(pairs, dated["q_member_id"] == pairs["m_member_id"], "inner").where(
+    rows = join_in_parts(dated, pairs, "q_member_id", "m_member_id", deal="q_request_no").where(
         tenure_passes(F.col("m_credited_months"), F.col("m_valid_from"), F.col("as_of"), policy)
     )
     return rows.select(F.col("as_of"), *_report_cols(policy))
@@ -328,8 +328,9 @@ def candidate_rows(t: Tables) -> DataFrame:
     pqlr = pql.join(bounded_broadcast(reasons), pql["l_reason_code"] == F.col("r_code"), "left")
     b = t["beneficiaries"].select(F.col("member_id").alias("b_member"), "beneficiary_id", "credited_months")
     c = t["contracts"].select(F.col("member_id").alias("c_member"), "valid_from", "valid_to")
-    out = pqlr.join(b, pqlr["q_member_id"] == b["b_member"], "left")
-    out = out.join(c, out["q_member_id"] == c["c_member"], "left")
+    # Every beneficiary with every contract of a member, also where one is missing.
+    both = b.join(c, b["b_member"] == c["c_member"], "full").withColumn("m_member", F.coalesce("b_member", "c_member"))
+    out = join_in_parts(pqlr, both, "q_member_id", "m_member", deal="q_request_no", how="left")
     return out.select(
         F.col("p_request_no").alias("request_no"),
         F.col("p_member_id").alias("member_id"),
@@ -431,7 +432,7 @@ def rule_outcomes(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) ->
     pql = pql.join(bounded_broadcast(reasons), pql["l_reason_code"] == F.col("r_code"), "left")
 
     fan = member_fanout(t, as_of, policy)
-    pql = pql.join(fan, pql["q_member_id"] == fan["member"], "left")
+    pql = join_in_parts(pql, fan, "q_member_id", "member", deal="q_request_no", how="left")
 
     exprs = rule_exprs(policy, as_of)
     exprs["R01"] = F.col("f_member_id").isNull()
@@ -450,6 +451,8 @@ def rule_outcomes(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) ->
         "q_first_leave_id",
         "p_signal",
         "q_reviewer",
+        "l_leave_id",
+        received_on().alias("received_on"),
         *outcome_cols,
         F.coalesce(F.col("fan_rows"), F.lit(1)).alias("fan_rows"),
         F.coalesce(F.col("tenure_rows"), F.lit(0)).alias("tenure_rows"),

@@ -165,6 +165,44 @@ def test_decisions_and_fanout(spark, case, tmp_path):
     assert spark.read.parquet(str(written[0])).count() == len(list(report_rows(screening)))
 
 
+def test_rule_history(spark, case):
+    folder, _ = case
+    expected = Counter()
+    days = [dt.date(2024, 1, 31), dt.date(2024, 2, 1)]
+    for day in days:
+        rows = defaultdict(list)
+        for p, _, passed in Screening(folder, day).rows:
+            rows[p["request_no"], p["member_id"]].append(passed)
+        for (_, member), passed in rows.items():
+            rejecting = set(RULES) - set.union(*passed)
+            for rule in rejecting:
+                expected[day, member, rule, "all"] += 1
+                expected[day, member, rule, "only"] += len(rejecting) == 1
+    out = jobs.member_rule_history(spark, folder, *days).collect()
+    found = {(*r[:3], n): c for r in out for n, c in zip(("all", "only"), r[3:], strict=True)}
+    assert found == dict(expected)
+
+
+def test_backtest(spark, case):
+    folder, screening = case
+    leaves = defaultdict(set)
+    for _, q, passed in screening.rows:
+        if q and q["first_leave_id"] in screening.leaves:
+            missing = set(RULES) - passed
+            if len(missing) < 2:
+                leaves[q["first_leave_id"]].add(missing.pop() if missing else "REPORT")
+    codes = defaultdict(list)
+    for leave, groups in leaves.items():
+        for group in {"REPORT"} & groups or groups:
+            codes[group].append(screening.leaves[leave]["resolution_code"])
+    expected = set()
+    for group in ["REPORT", *RULES]:
+        known = [c for c in codes[group] if c is not None]
+        bad = known.count(2), known.count(4)
+        expected.add((group, len(codes[group]), len(known), *bad, sum(bad) / len(known) if known else None))
+    assert set(map(tuple, jobs.screening_backtest(spark, folder).collect())) == expected
+
+
 def test_backfill_replaces_each_date_and_only_those(spark, data_dir, tmp_path):
     spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
     folder, path = str(data_dir / "sf0.001"), str(tmp_path / "reports")
