@@ -9,27 +9,43 @@ functions and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavescreen.llm.storage import checkpointed
 
 _ASSIGN = r"""["']?\x20*[:=]\x20*["']?"""
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_VALUE = "[A-Za-z0-9+/_.=-]"
 
 # Name, pattern, the group whose length counts, its least length.
 STRONG = {
-    "assign": (rf"(?i:(password|passwd|secret|token|api_?key)){_ASSIGN}([A-Za-z0-9+/_.=-]+)", 2, 8),
+    "assign": (rf"(?i:({_SECRET_NAMES})){_ASSIGN}({_VALUE}+)", 2, 8),
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 WEAK = {
     "account": (rf"(?i:(user_?name|user_?id|client_?id|account_?id|access_?key_?id|login)){_ASSIGN}([A-Za-z0-9@._-]+)", 2, 3),
-    "key": (rf"(?i:(pwd|pass|pin|private_?key|client_?key|credentials?|passphrase)){_ASSIGN}([A-Za-z0-9+/_.=-]+)", 2, 4),
+    # The strong names count here when their value is too short to be strong.
+    "key": (
+        r"(?i:(pwd|pass|pin|private_?key|client_?key|credentials?|passphrase|secret_?key|secret_?access_?key"
+        rf"|(?:{_SECRET_NAMES})(?={_ASSIGN}{_VALUE}{{1,7}}(?!{_VALUE})))){_ASSIGN}({_VALUE}+)", 2, 4,
+    ),
     "endpoint": (rf"(?i:(endpoint|host_?name|host|server|base_?url)){_ASSIGN}([A-Za-z0-9:/._-]+)", 2, 4),
+    # Some services call the account's name so, others its secret.
+    "access_key": (rf"(?i:(?<!secret)(?<!secret_)(access_?key)){_ASSIGN}(?!AKIA[A-Z0-9]{{12}})({_VALUE}+)", 2, 4),
 }
 KINDS = [*STRONG, *WEAK]
 # Which part of a credential each kind can be.
-PARTS = {"assign": "secret", "access": "identifier", "account": "identifier", "key": "secret", "endpoint": "endpoint"}
+PARTS = {
+    "assign": "secret",
+    "access": "identifier",
+    "hex": "secret",
+    "account": "identifier",
+    "key": "secret",
+    "endpoint": "endpoint",
+    "access_key": "identifier or secret",
+}
 # Parts belong together when they begin within so many characters.
 SCOPE = 300
 
@@ -80,6 +96,11 @@ def _linked(spans: DataFrame) -> DataFrame:
     cell and the two beside it, however many parts they hold."""
     part = F.element_at(F.create_map(*[F.lit(x) for k, p in PARTS.items() for x in (KINDS.index(k), p)]), F.col("span.kind"))
     parts = spans.select("row", "span", part.alias("part")).where("part is not null")
+    # A hexadecimal number that is the value of another part is no second part.
+    earlier = Window.partitionBy("row").orderBy("span.start").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.max(F.when(F.col("part") != "secret", F.col("span.end"))).over(earlier)
+    parts = parts.withColumn("covered", F.coalesce(covered, F.lit(0)))
+    parts = parts.where((F.col("span.kind") != KINDS.index("hex")) | (F.col("covered") <= F.col("span.start"))).drop("covered")
     parts = parts.withColumn("cell", F.expr(f"span.start div {SCOPE}"))
     cells = parts.groupBy("row", "cell", "part").agg(F.min("span.start").alias("first"), F.max("span.start").alias("last"))
     beside = F.explode(F.expr("sequence(cell - 1, cell + 1)"))
@@ -92,9 +113,8 @@ def _linked(spans: DataFrame) -> DataFrame:
         .agg(F.collect_set("other").alias("others"))
     )
     # An account and a key make a credential. An endpoint only adds to one.
-    whole = F.when(F.col("part") == "endpoint", F.size("others") == 2).otherwise(
-        F.array_contains("others", F.when(F.col("part") == "secret", "identifier").otherwise("secret"))
-    )
+    others = F.size(F.array_remove("others", "endpoint"))
+    whole = others >= F.when(F.col("part") == "endpoint", 2).otherwise(1)
     return met.where(whole).groupBy("row").agg(F.collect_set("span").alias("linked"))
 
 
