@@ -1,7 +1,9 @@
 """From raw documents to token ids: the steps that prepare a training corpus.
 
 Each stage takes the documents its predecessor kept. All but the last return
-the columns of ``documents``; the last returns each document's tokens.
+the columns of ``documents``; the last returns each document's tokens. Readers of
+Parquet files may change the rows' order, so the mixture's order is also kept as
+data: its stage adds a column with each document's place, which the last returns.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from leavescreen.llm.personal_data import without_personal_data
 from leavescreen.llm.quality import good_documents
 from leavescreen.llm.storage import read_corpus, stored
 
+# The column with a document's slot and place in the mixture.
+PLACE = "place_in_mixture"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
@@ -32,13 +37,15 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sort the documents so that every prefix has the target mixture."""
-    return in_mixed_order(docs)
+    """Sort the documents so that every prefix has the target mixture, and add
+    each one's place in that order."""
+    return in_mixed_order(docs, place_as=PLACE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn the texts into token ids."""
-    return encoded_documents(docs)
+    """Turn the texts into token ids. Sorted by ``slot`` (NULL last) and
+    ``place``, every prefix has the target mixture."""
+    return encoded_documents(docs.select("doc_id", "text", f"{PLACE}.*"), keep=("slot", "place"))
 
 
 STAGES = [

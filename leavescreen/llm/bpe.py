@@ -167,8 +167,9 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def encoded_documents(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``tokens`` (array of ids) of each document.
+def encoded_documents(documents: DataFrame, vocabulary: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``tokens`` (array of ids) of each document,
+    then the columns named in ``keep``.
 
     ``vocabulary`` is the path of a byte-level BPE tokenizer's JSON file, by
     default the one in the folder TOKENIZER_DIR. A NULL or empty text has no
@@ -182,11 +183,12 @@ def encoded_documents(documents: DataFrame, vocabulary: str | None = None) -> Da
                 tokens = list(bpe.encode_all(data, offsets))
                 counts = pa.array([len(t) for t in tokens], pa.int64())
                 lists = pa.array(tokens, pa.list_(pa.int32()))
-                ids = batch.column("doc_id").slice(first, len(tokens))
-                yield pa.RecordBatch.from_arrays([ids, counts, lists], names=["doc_id", "n_tokens", "tokens"])
+                ids, *kept = (batch.column(c).slice(first, len(tokens)) for c in ("doc_id", *keep))
+                yield pa.RecordBatch.from_arrays([ids, counts, lists, *kept], names=["doc_id", "n_tokens", "tokens", *keep])
 
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, tokens array<int>"
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    kinds = {c: documents.schema[c].dataType.simpleString() for c in ("doc_id", *keep)}
+    schema = ", ".join([f"doc_id {kinds['doc_id']}, n_tokens long, tokens array<int>", *[f"{c} {kinds[c]}" for c in keep]])
+    return documents.select("doc_id", "text", *keep).mapInArrow(run, schema)
 
 
 def coding_digests(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:

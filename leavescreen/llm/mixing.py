@@ -124,8 +124,12 @@ def mixed_documents(documents: DataFrame, weights: DataFrame | None = None) -> D
     return mixed_sources(rows, "source", ["doc_id"], weights)
 
 
-def in_mixed_order(documents: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """The documents themselves, sorted over all partitions by their place in the mixture."""
+def in_mixed_order(documents: DataFrame, weights: DataFrame | None = None, place_as: str | None = None) -> DataFrame:
+    """The documents themselves, sorted over all partitions by their place in the mixture.
+
+    ``place_as`` names a column to add, a struct of ``slot`` and ``place``, from
+    which the order can be restored."""
     rows = documents.select("doc_id", "source", F.struct("*").alias("_row"))
     mixed = mixed_sources(rows, "source", ["doc_id"], weights)
-    return mixed.orderBy(F.col("slot").asc_nulls_last(), "place").select("_row.*")
+    added = [F.struct("slot", "place").alias(place_as)] if place_as else []
+    return mixed.orderBy(F.col("slot").asc_nulls_last(), "place").select("_row.*", *added)
