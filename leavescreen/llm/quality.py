@@ -4,8 +4,8 @@ Languages and sources differ in what is normal: how long words are, how often
 lines repeat, how many symbols a text has. So each measure's limits come from
 the documents of the same language and source. One pass gathers a mergeable
 quantile sketch of each measure for each group; limits are read off the
-sketches and joined back. A group with few documents borrows the merged
-sketches of its language, and a small language those of the whole corpus.
+sketches and joined back. The fewer documents a group has, the less certain
+its quantiles are, and the wider its limits.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ MEASURES = {
 }
 SPREADS = 6
 RANKS = (0.25, 0.5, 0.75)
-# Documents a group needs for limits of its own.
-MIN_GROUP = 200
+# Limits of a group of n documents are wider by this part over the root of n:
+# about two standard errors of a limit read from n normally distributed values.
+WIDENING = 3.4
 
 
 def text_counts(texts: pa.Array) -> pa.Array:
@@ -137,37 +138,29 @@ def _measure(name: str):
     return F.when(F.col("counts.n_words") > 0, F.col(f"counts.{above}") / F.col(f"counts.{below}"))
 
 
-def group_limits(documents: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+def group_limits(documents: DataFrame) -> DataFrame:
     """``lang``, ``source`` and for each measure its lower and upper limit.
 
     Reads all documents once. NULL languages and sources are groups as well.
     """
     judged = documents.select("lang", "source", _counts("text").alias("counts")).where(~base_failed())
-    groups = checkpointed(
-        judged.groupBy("lang", "source").agg(
-            F.count("*").alias("n"), *[F.kll_sketch_agg_double(_measure(m)).alias(m) for m in MEASURES]
-        )
+    ranks = F.array(*[F.lit(r) for r in RANKS])
+    groups = judged.groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(_measure(m)).alias(m) for m in MEASURES]
+    )
+    read = groups.select(
+        "lang",
+        "source",
+        (1 + WIDENING / F.sqrt("n")).alias("wide"),
+        *[F.kll_sketch_get_quantile_double(m, ranks).alias(m) for m in MEASURES],
     )
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
-    languages = groups.groupBy("lang").agg(*merged).withColumnsRenamed({m: f"lang_{m}" for m in ["n", *MEASURES]})
-    corpus = groups.agg(*merged).withColumnsRenamed({m: f"all_{m}" for m in ["n", *MEASURES]})
-    together = groups.join(languages.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
-    together = together.join(F.broadcast(corpus))
-
-    def limits(measure: str):
-        sketch = F.when(F.col("n") >= min_group, F.col(measure)).otherwise(
-            F.when(F.col("lang_n") >= min_group, F.col(f"lang_{measure}")).otherwise(F.col(f"all_{measure}"))
-        )
-        return F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(r) for r in RANKS])).alias(measure)
-
-    read = together.select("lang", "source", *[limits(m) for m in MEASURES])
     return read.select(
         F.col("lang").alias("_lang"),
         F.col("source").alias("_source"),
         *[
             F.struct(
-                (F.col(m)[1] - F.greatest(SPREADS * (F.col(m)[1] - F.col(m)[0]), F.lit(slack))).alias("low"),
-                (F.col(m)[1] + F.greatest(SPREADS * (F.col(m)[2] - F.col(m)[1]), F.lit(slack))).alias("high"),
+                (F.col(m)[1] - F.col("wide") * F.greatest(SPREADS * (F.col(m)[1] - F.col(m)[0]), F.lit(slack))).alias("low"),
+                (F.col(m)[1] + F.col("wide") * F.greatest(SPREADS * (F.col(m)[2] - F.col(m)[1]), F.lit(slack))).alias("high"),
             ).alias(f"_{m}")
             for m, (_, slack) in MEASURES.items()
         ],
@@ -179,13 +172,13 @@ def group_limits(documents: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
 BROADCAST_GROUPS = 100_000
 
 
-def judged(documents: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+def judged(documents: DataFrame) -> DataFrame:
     """Add ``counts`` (struct), ``base_failed`` and ``kept`` to the documents.
 
     A null or empty text has no words and fails. An empty table gives an empty
     result. Repeated rows are judged alike.
     """
-    limits = checkpointed(group_limits(documents, min_group))
+    limits = checkpointed(group_limits(documents))
     if limits.count() <= BROADCAST_GROUPS:
         limits = F.broadcast(limits)
     normal = [
