@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,12 +118,35 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(tags, pa.binary())], names=["text", "tags"])
 
 
+def _least_windows(most: int):
+    """The ``most`` distinct windows of a task that come first in order, so that
+    copies take no other window's place and few rows leave the task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[tuple[int, str], bytes] = {}
+        last = 2**63 - 1
+        for batch in batches:
+            near = batch.filter(pc.less_equal(batch.column("order"), last))
+            for order, text, tags in zip(*(near.column(c).to_pylist() for c in ("order", "text", "tags")), strict=True):
+                least[order, text] = min(tags, least.get((order, text), tags))
+            if len(least) > most:
+                least = dict(sorted(least.items())[:most])
+                last = max(least)[0]
+        keys = list(least)
+        columns = [pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.string())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(list(least.values()), pa.binary())], names=["order", "text", "tags"])
+
+    return run
+
+
 def train_tagger(documents: DataFrame, windows: int = TRAINING_WINDOWS) -> SpanTagger | None:
     """Fit a tagger on up to ``windows`` distinct windows of the corpus, or
     return None when it has no digit and no @."""
     rows = documents.select("text").mapInArrow(_training_rows, "text string, tags binary")
-    drawn = rows.withColumn("order", F.xxhash64("text")).orderBy("order", "text").limit(windows)
-    sample = drawn.select("text", "tags").dropDuplicates(["text"]).orderBy("text").collect()
+    ordered = rows.select(F.xxhash64("text").alias("order"), "text", "tags")
+    least = ordered.mapInArrow(_least_windows(windows), "order long, text string, tags binary")
+    distinct = least.groupBy("order", "text").agg(F.min("tags").alias("tags"))
+    sample = distinct.orderBy("order", "text").limit(windows).orderBy("text").collect()
     if not sample:
         return None
     tagger = SpanTagger(len(KINDS) + 1)
