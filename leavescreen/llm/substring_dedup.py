@@ -12,6 +12,10 @@ least that deep, of the corpus's suffix tree. The tree is built in parts:
    deep node; the earliest keeps its words and the others mark theirs.
 3. Marked windows return to their documents as stretches of words to remove.
 
+A phrase that many documents hold in different surroundings would make a part
+too large for a task. So windows are counted first, and large parts are split by
+the path of the whole window, which is equal for equal windows.
+
 Only windows that are new within a batch of many documents are sent on. So
 however many copies a passage has, each part gets it once a batch at most.
 """
@@ -36,6 +40,10 @@ PREFIX = 8
 PATH_BYTES = 5
 # Windows are compared within so many at once before they are sent on.
 WINDOWS_AT_ONCE = 1_500_000
+# Parts are counted in so many groups. A group with more windows than a task
+# should hold of one part has its parts split.
+PART_GROUPS = 1 << 17
+PART_WINDOWS = 2_000_000
 
 
 def _runs(*breaks: np.ndarray) -> np.ndarray:
@@ -84,7 +92,11 @@ def _least_prefix(hashes: np.ndarray, window: int) -> np.ndarray:
 _PART_ROW = "part long, id long, start int, stop int, paths binary"
 
 
-def _suffixes(window: int):
+def _part_group(parts: np.ndarray) -> np.ndarray:
+    return (mixed(parts) % np.uint64(PART_GROUPS)).astype(np.int64)
+
+
+def _suffixes(window: int, large: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pc.sort_indices(batch.column("doc_id")))
@@ -92,7 +104,7 @@ def _suffixes(window: int):
             found, held = [], 0
             for first, data, offsets in text_slices(batch.column("text")):
                 if held > WINDOWS_AT_ONCE:
-                    yield _part_rows(*(np.concatenate(x) for x in zip(*found, strict=True)), window)
+                    yield _part_rows(*(np.concatenate(x) for x in zip(*found, strict=True)), window, large)
                     found, held = [], 0
                 words = split_words(data, offsets)
                 paths, starts = window_hashes(words, window)
@@ -102,17 +114,36 @@ def _suffixes(window: int):
                     found.append((paths, parts, doc_ids[first + owner], starts - words.bounds[owner]))
                     held += len(paths)
             if found:
-                yield _part_rows(*(np.concatenate(x) for x in zip(*found, strict=True)), window)
+                yield _part_rows(*(np.concatenate(x) for x in zip(*found, strict=True)), window, large)
 
     return run
 
 
-def _part_rows(paths: np.ndarray, parts: np.ndarray, ids: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBatch:
+def _part_sizes(window: int):
+    """How many windows a task sends to each group of parts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(PART_GROUPS, np.int64)
+        for rows in _suffixes(window, np.zeros(0, np.int64))(batches):
+            sent = pc.binary_length(rows.column("paths")).to_numpy() // PATH_BYTES
+            groups = _part_group(rows.column("part").to_numpy().view(np.uint64))
+            sizes += np.bincount(groups, sent, PART_GROUPS).astype(np.int64)
+        groups = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(sizes[groups])], names=["group", "size"])
+
+    return run
+
+
+def _part_rows(
+    paths: np.ndarray, parts: np.ndarray, ids: np.ndarray, starts: np.ndarray, window: int, large: np.ndarray
+) -> pa.RecordBatch:
     """Rows with the windows to compare, and with stretches that repeat within the batch (no paths)."""
     fresh, repeated = _later(paths, ids, starts)
     gone, gone_from, gone_to = _stretches(ids[repeated], starts[repeated], window)
     fresh.sort()
     paths, parts, ids, starts = paths[fresh], parts[fresh], ids[fresh], starts[fresh]
+    if len(large):
+        parts = np.where(np.isin(_part_group(parts), large), mixed(parts ^ mixed(paths)), parts)
     begins = _runs(parts[1:] != parts[:-1], ids[1:] != ids[:-1], starts[1:] != starts[:-1] + 1)
     ends = np.append(begins[1:], len(paths))
     short = np.ascontiguousarray(paths.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PATH_BYTES])
@@ -166,11 +197,18 @@ def _repeats(window: int):
     return run
 
 
-def repeated_stretches(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def suffixes_in_parts(texts: DataFrame, window: int = WINDOW, part_windows: int = PART_WINDOWS) -> DataFrame:
+    """Rows of _PART_ROW; no part has more than ``part_windows`` different windows."""
+    sizes = texts.mapInArrow(_part_sizes(window), "group long, size long").groupBy("group").agg(F.sum("size").alias("size"))
+    large = np.array([r["group"] for r in sizes.where(F.col("size") > part_windows).collect()], np.int64)
+    return texts.mapInArrow(_suffixes(window, large), _PART_ROW)
+
+
+def repeated_stretches(documents: DataFrame, window: int = WINDOW, part_windows: int = PART_WINDOWS) -> DataFrame:
     """``id``, ``start``, ``stop``: stretches of words (end exclusive, may
     overlap) covered by windows that also start earlier in the corpus."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    suffixes = texts.mapInArrow(_suffixes(window), _PART_ROW)
+    suffixes = suffixes_in_parts(texts, window, part_windows)
     return suffixes.repartition("part").mapInArrow(_repeats(window), "id long, start int, stop int")
 
 
