@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 
 # Elements whose content is never shown as text.
 UNSEEN = {"script", "style", "head", "title", "noscript", "template", "svg", "iframe", "object", "canvas", "math"}
+# Elements that can stand in a page's head. Any other begins its body.
+HEAD_ELEMENTS = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Elements that frame a page or take input.
 FRAMES = {"nav", "header", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog", "fieldset", "label"}
 # Elements that stay inside a block of text.
@@ -34,6 +36,8 @@ SIDE_WORDS = re.compile(
     r"|modal|nav|navbar|navigation|newsletter|notices?|pagination|pager|popup|promo\w*|related|replies|respond|search"
     r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|alert)(?![a-z])"
 )
+# Classes that tell what a page has or shows elsewhere, not what the element is.
+STATE_NAMES = re.compile(r"(?<![a-z])(has|no|with|without)[-_]\S*|\S+[-_](open|closed)(?!\S)")
 
 
 @dataclass
@@ -80,10 +84,12 @@ class _BlockReader(HTMLParser):
             self.end_block()
             if tag in ("p", "li", "dt", "dd", "option", "tr", "td", "th"):
                 self._close_implied(tag)
+        if tag not in HEAD_ELEMENTS:
+            self._close_head(anywhere=tag == "body")
         if tag in VOID:
             return
         above = self._open[-1]
-        names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+        names = STATE_NAMES.sub("", " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role")))
         framed = tag in FRAMES and not (tag == "header" and above.article)
         named = tag not in ("html", "body") and (
             SIDE_WORDS.search(names) or not above.article and PAGE_HEADER.search(names)
@@ -92,6 +98,15 @@ class _BlockReader(HTMLParser):
         article = above.article or tag in ("article", "main")
         self._open.append(_Open(tag, above.unseen or tag in UNSEEN, side, article, above.link or tag == "a"))
 
+    def _close_head(self, anywhere: bool = False) -> None:
+        """End a head whose end tag was left out."""
+        for at in range(len(self._open) - 1, 0, -1):
+            if self._open[at].tag == "head":
+                del self._open[at:]
+                return
+            if not anywhere:
+                return
+
     def _close_implied(self, tag: str) -> None:
         """A new paragraph, item or cell ends an open one of its kind."""
         for at in range(len(self._open) - 1, 0, -1):
@@ -112,6 +127,8 @@ class _BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._close_head()
         here = self._open[-1]
         if not here.unseen:
             self._parts.append(data)
