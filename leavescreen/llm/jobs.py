@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leavescreen.llm.bpe import coding_digests
 from leavescreen.llm.hamming_search import similar_embeddings
 from leavescreen.llm.html_text import page_texts
+from leavescreen.llm.lexical_search import ranked_documents
+from leavescreen.llm.line_dedup import common_lines_dropped
 from leavescreen.llm.mixing import mixed_documents
 from leavescreen.llm.near_dedup import document_groups
 from leavescreen.llm.personal_data import personal_spans
@@ -55,3 +57,12 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_texts(read_corpus(spark, tables_dir, "pages"))
+
+
+def drop_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return common_lines_dropped(read_corpus(spark, tables_dir, "documents"))
+
+
+def search_benchmark_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents most like each benchmark item, which may contain it."""
+    return ranked_documents(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"))

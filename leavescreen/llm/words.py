@@ -101,12 +101,17 @@ class Words:
         return np.diff(self.bounds)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher | None = None) -> Words:
-    """Cut texts into words, fingerprinted by ``hasher`` (by default one that tells cases apart)."""
+def split_words(
+    data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher | None = None, word_bytes: np.ndarray | None = None
+) -> Words:
+    """Cut texts into words, fingerprinted by ``hasher`` (by default one that tells cases apart).
+
+    ``word_bytes`` tells for each of the 256 bytes whether it belongs to a word,
+    where that is not everything but the separators."""
     if not len(data):
         empty = np.zeros(0, np.int64)
         return Words(empty, empty, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    inside = (data != 32) & ((data < 9) | (data > 13))
+    inside = (data != 32) & ((data < 9) | (data > 13)) if word_bytes is None else word_bytes[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     closes = inside.copy()

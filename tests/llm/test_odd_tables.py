@@ -11,7 +11,7 @@ TEXT = " ".join(f"Word{i} and some more" for i in range(20))
 ROWS = [
     (1, TEXT, "en", "a", 5), (1, TEXT, "en", "a", 5), (2, TEXT, None, None, None), (None, None, None, None, None),
     (None, TEXT + " mail me@example.com", "en", "a", 5), (None, None, None, None, None), (3, "", "", "", 0),
-]
+]
 CLASHES = (
     "counts kept base_failed size slot shard law spans place kind component component_id n ids tokens turns weight order"
     " rank start word hash part n_tokens text_crc32 grown_shard on_target doc seed a b id low high group label window"
@@ -44,7 +44,7 @@ def test_one_result_for_each_row(odd, name):
 def test_other_columns_stay_as_they_are(odd):
     for step in (
         quality.good_documents, near_dedup.without_near_copies, personal_data.without_personal_data, mixing.in_mixed_order,
-    ):
+    ):
         out = step(odd)
         assert out.columns == odd.columns
         rows = out.collect()
@@ -63,10 +63,10 @@ def test_operators_on_whole_documents(odd):
 
 def test_pages_and_vectors_with_nulls(spark):
     pages = spark.createDataFrame([(None, None, None, "x"), (1, "u", "<p>" + TEXT, "x"), (1, "u", "<p>" + TEXT, "x")],
-                                  "page_id long, url string, html string, text string")
+                                  "page_id long, url string, html string, text string")
     assert sorted(r["n_chars"] for r in html_text.page_texts(pages).collect()) == [0, len(TEXT), len(TEXT)]
     vectors = spark.createDataFrame([(20, [1.0, -1.0], 1), (21, [1.0, -1.0], 1), (None, [1.0, 1.0], 1), (40, None, 1)],
-                                    "vec_id long, embedding array<double>, distance int")
+                                    "vec_id long, embedding array<double>, distance int")
     found = hamming_search.similar_embeddings(vectors, 1).collect()
     assert [(r["query_id"], r["neighbour_id"], r["distance"]) for r in found] == [(20, 21, 0)]
     assert hamming_search.similar_embeddings(vectors.limit(0), 1).count() == 0
