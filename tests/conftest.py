@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from leavescreen.session import build_session  # noqa: E402
+from leavescreen.session import build_session
 
 
 @pytest.fixture(scope="session")
