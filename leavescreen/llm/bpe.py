@@ -12,14 +12,16 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from leavescreen.llm.words import text_slices
 
@@ -27,10 +29,13 @@ VOCABULARY = "byte_bpe_50k.json"
 # How byte-level BPE splits a text into pieces before merging: contractions,
 # letters, digits, other marks (each with one space before it), white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Chunks have about 2 ** CHUNK_BITS bytes. A task forgets its chunks when they
-# have grown to CACHE_TOKENS tokens; only the reuse suffers from that.
+# The regular expression fails on a run of white space with many hundred
+# thousand characters. From this length on, another encoder takes the text.
+LONG_RUN = 100_000
+# Chunks have about 2 ** CHUNK_BITS bytes. A worker keeps CACHE_TOKENS tokens of
+# them, 16 MB, and then forgets them all; only the reuse suffers from that.
 CHUNK_BITS = 11
-CACHE_TOKENS = 20_000_000
+CACHE_TOKENS = 1 << 22
 
 
 @cache
@@ -45,9 +50,14 @@ def _char_bytes() -> dict[str, int]:
 class ByteBPE:
     """A byte-level BPE vocabulary, loaded from the JSON file of a tokenizer."""
 
-    def __init__(self, vocabulary: dict[bytes, int], special: dict[str, int]):
-        self.vocabulary = vocabulary
-        self.special = special
+    def __init__(self, stored: str):
+        """``stored`` is the text of the tokenizer's JSON file."""
+        self._stored = stored
+        fields = json.loads(stored)
+        special = {t["content"]: t["id"] for t in fields["added_tokens"]}
+        of_char = _char_bytes()
+        words = fields["model"]["vocab"].items()
+        vocabulary = {bytes(of_char[c] for c in w): i for w, i in words if w not in special}
         self._coding = tiktoken.Encoding("byte-bpe", pat_str=PIECES, mergeable_ranks=vocabulary, special_tokens=special)
         size = max([*vocabulary.values(), *special.values()]) + 1
         lengths = np.zeros(size, np.int64)
@@ -56,22 +66,30 @@ class ByteBPE:
         self._lengths = lengths
         self._digits = np.array([f"{i}," for i in range(size)], "S")
         self._allowed = set(special)
-        self._chunks: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+        # Where the tokens of a chunk, known by its digest, lie in the row of kept tokens.
+        self._chunks: dict[bytes, tuple[int, int]] = {}
+        self._kept = np.zeros(0, np.int32)
         self._held = 0
 
     @classmethod
     def from_file(cls, path: str | Path) -> ByteBPE:
-        stored = json.loads(Path(path).read_text(encoding="utf-8"))
-        special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        of_char = _char_bytes()
-        words = stored["model"]["vocab"].items()
-        return cls({bytes(of_char[c] for c in w): i for w, i in words if w not in special}, special)
+        return cls(Path(path).read_text(encoding="utf-8"))
 
     def __reduce__(self):
-        return ByteBPE, (self.vocabulary, self.special)
+        return ByteBPE, (self._stored,)
+
+    @cached_property
+    def _patient(self) -> Tokenizer:
+        """An encoder that is slower but takes any text."""
+        coding = Tokenizer.from_str(self._stored)
+        coding.no_truncation()
+        coding.no_padding()
+        return coding
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text, encoded in one go."""
+        if len(text) > LONG_RUN and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_RUN:
+            return np.array(self._patient.encode(text, add_special_tokens=False).ids, np.int32)
         return np.array(self._coding.encode(text, allowed_special=self._allowed, disallowed_special=()), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -83,17 +101,24 @@ class ByteBPE:
 
     def _encoded(self, part: bytes) -> tuple[np.ndarray, np.ndarray]:
         """A chunk's token ids and the byte at which each token begins (and the last ends)."""
-        found = self._chunks.get(part)
-        if found is None:
+        name = hashlib.blake2b(part, digest_size=16).digest()
+        place = self._chunks.get(name)
+        if place is not None:
+            ids = self._kept[place[0] : place[1]]
+        else:
             ids = self.encode(part.decode())
-            begins = np.zeros(len(ids) + 1, np.int64)
-            np.cumsum(self._lengths[ids], out=begins[1:])
-            if self._held > CACHE_TOKENS:
+            if self._held + len(ids) > CACHE_TOKENS or not len(self._kept):
+                self._kept = np.empty(CACHE_TOKENS, np.int32)
                 self._chunks.clear()
                 self._held = 0
-            found = self._chunks[part] = ids, begins
-            self._held += len(ids)
-        return found
+            if len(ids) <= CACHE_TOKENS:
+                end = self._held + len(ids)
+                self._kept[self._held : end] = ids
+                self._chunks[name] = self._held, end
+                self._held = end
+        begins = np.zeros(len(ids) + 1, np.int64)
+        np.cumsum(self._lengths[ids], out=begins[1:])
+        return ids, begins
 
     def encode_all(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Token ids of each text, put together from chunks."""
@@ -173,7 +198,8 @@ def encoded_documents(documents: DataFrame, vocabulary: str | None = None, keep:
 
     ``vocabulary`` is the path of a byte-level BPE tokenizer's JSON file, by
     default the one in the folder TOKENIZER_DIR. A NULL or empty text has no
-    tokens. An empty table gives an empty result.
+    tokens. A very long text is encoded like any other; a very long run of white
+    space in it only takes more time. An empty table gives an empty result.
     """
     bpe = ByteBPE.from_file(vocabulary or default_vocabulary())
 
@@ -194,7 +220,8 @@ def encoded_documents(documents: DataFrame, vocabulary: str | None = None, keep:
 def coding_digests(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """For each document the number of its tokens, and SHA-256 digests of their
     ids (decimal, joined by commas) and of the text decoded from them, to compare
-    the coding of two runs or tokenizers."""
+    the coding of two runs or tokenizers. Odd texts and tables are treated as by
+    :func:`encoded_documents`."""
     bpe = ByteBPE.from_file(vocabulary or default_vocabulary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

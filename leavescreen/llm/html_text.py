@@ -22,7 +22,9 @@ UNSEEN = {"script", "style", "head", "title", "noscript", "template", "svg", "if
 # Elements that can stand in a page's head. Any other begins its body.
 HEAD_ELEMENTS = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Elements that frame a page or take input.
-FRAMES = {"nav", "header", "footer", "aside", "form", "button", "select", "textarea", "menu", "dialog", "fieldset", "label"}
+FRAMES = {"nav", "header", "footer", "aside", "button", "select", "textarea", "menu", "dialog", "label"}
+# Elements that take input, but stand around the whole page on some sites.
+FORMS = {"form", "fieldset"}
 # Elements that stay inside a block of text.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -36,6 +38,14 @@ SIDE_WORDS = re.compile(
     r"|modal|nav|navbar|navigation|newsletter|notices?|pagination|pager|popup|promo\w*|related|replies|respond|search"
     r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|alert)(?![a-z])"
 )
+# Names of page parts that a layout's class may mention, as in "layout-sidebar-right".
+LAYOUT_WORDS = {"ad", "ads", "banner", "menu", "nav", "navbar", "search", "sidebar", "social", "toolbar", "widget"}
+# What an article can be in spite of its element: a reader's.
+READERS = {"comment", "comments", "reply", "replies"}
+# Words outside marked elements up to which a page seems to have no main text.
+FEW_WORDS = 10
+# Classes that tell what a text is about.
+TOPIC_NAMES = re.compile(r"(?<!\S)(category|tag|topic|post|type|format|section)-\S+")
 # Classes that tell what a page has or shows elsewhere, not what the element is.
 STATE_NAMES = re.compile(r"(?<![a-z])(has|no|with|without)[-_]\S*|\S+[-_](open|closed)(?!\S)")
 
@@ -51,13 +61,35 @@ class Block:
     article: bool
 
 
+@dataclass
+class _Mark:
+    """An element that seems to hold no main text, and its blocks. ``certain`` is
+    false where its name may also be that of a wrapper around the main text."""
+
+    certain: bool
+    begin: int
+    end: int = -1
+
+
 @dataclass
 class _Open:
     tag: str
     unseen: bool
-    side: bool
     article: bool
     link: bool
+    mark: _Mark | None = None
+
+
+# Elements that end when another begins, though their end tag is left out: the
+# ones that end, and the element beyond which none does.
+_CELLS, _ROWS = {"td", "th"}, {"td", "th", "tr"}
+_PARTS = _ROWS | {"thead", "tbody", "tfoot"}
+ENDED_BY = {
+    "td": (_CELLS, {"table"}), "th": (_CELLS, {"table"}), "tr": (_ROWS, {"table"}),
+    "thead": (_PARTS, {"table"}), "tbody": (_PARTS, {"table"}), "tfoot": (_PARTS, {"table"}),
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "option": ({"option", "optgroup"}, {"select", "datalist"}),
+}
 
 
 class _BlockReader(HTMLParser):
@@ -66,7 +98,8 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[_Open] = [_Open("", False, False, False, False)]
+        self.marks: list[_Mark] = []
+        self._open: list[_Open] = [_Open("", False, False, False)]
         self._parts: list[str] = []
         self._link_words = 0
 
@@ -74,7 +107,7 @@ class _BlockReader(HTMLParser):
         words = "".join(self._parts).split()
         if words:
             here = self._open[-1]
-            self.blocks.append(Block(" ".join(words), len(words), self._link_words, here.side, here.article))
+            self.blocks.append(Block(" ".join(words), len(words), self._link_words, False, here.article))
         self._parts, self._link_words = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -82,46 +115,77 @@ class _BlockReader(HTMLParser):
             self._parts.append(" ")
         if tag not in INLINE:
             self.end_block()
-            if tag in ("p", "li", "dt", "dd", "option", "tr", "td", "th"):
-                self._close_implied(tag)
+            self._close_implied(tag)
         if tag not in HEAD_ELEMENTS:
             self._close_head(anywhere=tag == "body")
         if tag in VOID:
             return
         above = self._open[-1]
-        names = STATE_NAMES.sub("", " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role")))
-        framed = tag in FRAMES and not (tag == "header" and above.article)
-        named = tag not in ("html", "body") and (
-            SIDE_WORDS.search(names) or not above.article and PAGE_HEADER.search(names)
-        )
-        side = above.side or framed or bool(named)
+        mark = self._marked(tag, attrs, above)
+        if mark:
+            self.marks.append(mark)
         article = above.article or tag in ("article", "main")
-        self._open.append(_Open(tag, above.unseen or tag in UNSEEN, side, article, above.link or tag == "a"))
+        self._open.append(_Open(tag, above.unseen or tag in UNSEEN, article, above.link or tag == "a", mark))
+
+    def _marked(self, tag: str, attrs: list[tuple[str, str | None]], above: _Open) -> _Mark | None:
+        """Whether an element's kind or names tell that it holds no main text."""
+        at = len(self.blocks)
+        if tag in ("html", "body"):
+            return None
+        if tag in FRAMES and not (tag == "header" and above.article):
+            return _Mark(True, at)
+        names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+        if tag in ("article", "main"):
+            return _Mark(True, at) if READERS.intersection(names.split()) else None
+        names = TOPIC_NAMES.sub("", STATE_NAMES.sub("", names))
+        found = [(name, word[0]) for name in names.split() for word in SIDE_WORDS.finditer(name)]
+        if any(name == word or word not in LAYOUT_WORDS for name, word in found):
+            return _Mark(True, at)
+        if not above.article and PAGE_HEADER.search(names):
+            return _Mark(True, at)
+        return _Mark(False, at) if found or tag in FORMS else None
+
+    def _close(self, at: int) -> None:
+        """End the open elements from a place on."""
+        for element in self._open[at:]:
+            if element.mark:
+                element.mark.end = len(self.blocks)
+        del self._open[at:]
+
+    def end_page(self) -> None:
+        self.end_block()
+        self._close(1)
 
     def _close_head(self, anywhere: bool = False) -> None:
         """End a head whose end tag was left out."""
         for at in range(len(self._open) - 1, 0, -1):
             if self._open[at].tag == "head":
-                del self._open[at:]
+                self._close(at)
                 return
             if not anywhere:
                 return
 
     def _close_implied(self, tag: str) -> None:
-        """A new paragraph, item or cell ends an open one of its kind."""
+        """End what ends when ``tag`` begins: an open item, cell or row, and any paragraph."""
+        ended, beyond = ENDED_BY.get(tag, (set(), set()))
+        first = None
         for at in range(len(self._open) - 1, 0, -1):
-            if self._open[at].tag == tag:
-                del self._open[at:]
-                return
-            if self._open[at].tag not in INLINE:
-                return
+            name = self._open[at].tag
+            if name in ended:
+                first = at
+            elif name in beyond or not beyond and name not in INLINE:
+                if name == "p":
+                    first = at
+                break
+        if first:
+            self._close(first)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
         for at in range(len(self._open) - 1, 0, -1):
             if self._open[at].tag == tag:
-                del self._open[at:]
+                self._close(at)
                 return
             if tag in INLINE and self._open[at].tag not in INLINE:
                 return
@@ -136,11 +200,34 @@ class _BlockReader(HTMLParser):
                 self._link_words += len(data.split())
 
 
+def _mark_sides(blocks: list[Block], marks: list[_Mark]) -> None:
+    """Tell which blocks stand in marked elements.
+
+    When hardly any text stands outside, the largest element whose mark is not
+    certain must be a wrapper around the main text, and its mark doesn't count."""
+    text = np.array([b.words - b.link_words for b in blocks])
+    around = np.zeros(len(blocks), int)
+    barred = np.zeros(len(blocks), bool)
+    for mark in marks:
+        around[mark.begin : mark.end] += 1
+        barred[mark.begin : mark.end] |= mark.certain
+    free = np.concatenate([[0], np.cumsum(np.where(barred, 0, text))])
+    unsure = sorted((m for m in marks if not m.certain), key=lambda m: (free[m.begin] - free[m.end], m.begin - m.end))
+    for mark in unsure:
+        outside = text[around == 0].sum()
+        if outside > FEW_WORDS or free[mark.end] - free[mark.begin] <= outside:
+            break
+        around[mark.begin : mark.end] -= 1
+    for block, count in zip(blocks, around.tolist(), strict=True):
+        block.side = count > 0
+
+
 def page_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
-    reader.end_block()
+    reader.end_page()
+    _mark_sides(reader.blocks, reader.marks)
     return reader.blocks
 
 

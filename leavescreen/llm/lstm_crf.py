@@ -12,7 +12,8 @@ KINDS_OF_CHARACTER = 98
 def character_kinds(text: str) -> np.ndarray:
     """A number below KINDS_OF_CHARACTER for each character."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.where((codes > 32) & (codes < 127), codes - 32, np.where(codes <= 32, 0, np.where(codes < 0x2000, 96, 97)))
+    kinds = np.where((codes > 32) & (codes < 127), codes - 32, np.where(codes <= 32, 0, np.where(codes < 0x2000, 96, 97)))
+    return kinds.astype(np.uint8)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -42,8 +43,8 @@ class SpanTagger:
             "steps": np.zeros((tags, tags), np.float32),
         }
 
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, list]:
-        """Tag scores (window, character, tag) and what the backward pass needs."""
+    def _forward(self, windows: np.ndarray, training: bool = True) -> tuple[np.ndarray, list]:
+        """Tag scores (window, character, tag) and, for ``training``, what the backward pass needs."""
         w = self.weights
         both = np.stack([windows, windows[:, ::-1]])
         hidden = np.zeros((2, len(windows), UNITS), np.float32)
@@ -57,14 +58,15 @@ class SpanTagger:
             new = np.tanh(gates[..., 3 * UNITS :])
             before, cell = cell, f * cell + i * new
             shown = np.tanh(cell)
-            trace.append((hidden, before, i, f, o, new, shown))
+            if training:
+                trace.append((hidden, before, i, f, o, new, shown))
             hidden = o * shown
             states.append(hidden)
         joined = np.concatenate([np.stack([s[0] for s in states], 1), np.stack([s[1] for s in states[::-1]], 1)], -1)
         return joined @ w["out"] + w["bias"], [both, trace, joined]
 
     def scores(self, windows: np.ndarray) -> np.ndarray:
-        return self._forward(windows)[0]
+        return self._forward(windows, training=False)[0]
 
     def loss(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log-likelihood of the tags, and its gradient for each weight."""
@@ -141,16 +143,22 @@ class SpanTagger:
                     step = (first[k] / (1 - 0.9**done)) / (np.sqrt(second[k] / (1 - 0.99**done)) + 1e-6)
                     self.weights[k] = (self.weights[k] - pace * step).astype(np.float32)
 
-    def best_tags(self, scores: np.ndarray) -> np.ndarray:
-        """The tags with the highest total score over one stretch (character, tag)."""
+    def best_tags(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The tags with the highest total score over each stretch (stretch,
+        character, tag); only the first ``lengths`` characters of a stretch count."""
         steps = self.weights["steps"]
-        best, came = scores[0], np.zeros(scores.shape, np.int64)
-        for t in range(1, len(scores)):
-            options = best[:, None] + steps
-            came[t] = options.argmax(0)
-            best = options.max(0) + scores[t]
-        tags = np.empty(len(scores), np.int64)
-        tags[-1] = best.argmax()
-        for t in range(len(scores) - 1, 0, -1):
-            tags[t - 1] = came[t, tags[t]]
+        rows = np.arange(len(scores))
+        best, came = scores[:, 0], np.zeros(scores.shape, np.int8)
+        final = best
+        for t in range(1, scores.shape[1]):
+            options = best[:, :, None] + steps
+            came[:, t] = options.argmax(1)
+            best = options.max(1) + scores[:, t]
+            final = np.where((t < lengths)[:, None], best, final)
+        tags = np.zeros(scores.shape[:2], np.int64)
+        last = final.argmax(1)
+        for t in range(scores.shape[1] - 1, -1, -1):
+            inside = t < lengths
+            tags[inside, t] = last[inside]
+            last = np.where(inside, came[rows, t, last], last)
         return tags

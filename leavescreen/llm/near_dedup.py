@@ -10,7 +10,8 @@
    the shingles that both full sets have.
 5. Links form groups by connected components. Sets around the same centre that
    still lie in different groups are then compared with each other, in blocks,
-   so that no link is lost because neither side is the centre.
+   so that no link is lost because neither side is the centre. Those outside the
+   largest group meet all others; the members of the largest need not meet each other.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ BAND_ROWS = 5
 # by this much, six standard deviations of an estimate from 150 minima.
 ESTIMATE_SLACK = 0.2
 # Blocks of sets that are compared with each other hold about so many shingles.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 400_000
 # Arrays of about this many bytes stay in a core's cache while they are hashed.
 HASHED_BYTES = 400_000
 
@@ -150,26 +151,25 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _links_in_block(percent: int):
-    """Compare the sets of two chunks, where they lie in different components."""
+    """Compare the sets that ask with all sets of a chunk, where they lie in different components."""
 
     def run(block: pa.Table) -> pa.Table:
         sets = block.column("set_id").to_numpy()
-        parts = block.column("component").to_numpy()
-        rows = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")]
-        sizes = np.array([len(r) for r in rows])
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        kinds, numbers = np.unique(np.concatenate(rows), return_inverse=True)
-        names, of, counts = np.unique(parts, return_inverse=True, return_counts=True)
-        marked = np.zeros(len(kinds), np.int32)
+        of = block.column("component").to_numpy()
+        asks = np.asarray(block.column("asks"))
+        rows = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles").combine_chunks()]
         found: list[tuple[int, int]] = []
-        # A pair of components is seen from the smaller one.
-        for i in np.flatnonzero(of != counts.argmax()).tolist():
-            own = numbers[bounds[i] : bounds[i + 1]]
-            marked[own] = 1
-            common = np.add.reduceat(marked[numbers], bounds[:-1])
-            marked[own] = 0
-            near = (100 * common >= percent * (sizes + sizes[i] - common)) & (of != of[i])
-            found += [(int(sets[i]), int(sets[j])) for j in np.flatnonzero(near)]
+        met = np.flatnonzero(~asks)
+        if len(met) and asks.any():
+            sizes = np.array([len(rows[j]) for j in met])
+            bounds = np.concatenate([[0], np.cumsum(sizes)])[:-1]
+            shingles = np.concatenate([rows[j] for j in met])
+            for i in np.flatnonzero(asks).tolist():
+                own = rows[i]
+                held = own[np.minimum(np.searchsorted(own, shingles), len(own) - 1)] == shingles
+                common = np.add.reduceat(held.astype(np.int32), bounds)
+                near = (100 * common >= percent * (sizes + len(own) - common)) & (of[met] != of[i])
+                found += [(int(sets[i]), int(sets[j])) for j in met[near]]
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -203,11 +203,14 @@ class _Comparison:
         self._owners = self._signed.groupBy("set_id").agg(F.min("id").alias("id"))
 
     def _full_sets(self, named: DataFrame) -> DataFrame:
-        """``set_id`` and ``shingles`` of the sets named, from their texts."""
+        """``set_id`` and ``shingles`` of the sets named, from their texts.
+
+        A set comes twice where a document does. No aggregate follows, so a join
+        with a set that has very many partners can be split between tasks."""
         owners = self._owners.join(named.distinct(), "set_id", "left_semi")
         texts = self._texts.join(owners, "id").select("set_id", "text")
         sets = texts.mapInArrow(_full_sets(self._width), "owner long, set_id long, shingles binary")
-        return sets.where("owner = set_id").drop("owner").dropDuplicates(["set_id"])
+        return sets.where("owner = set_id").drop("owner")
 
     def with_centres(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) whose similarity reaches the percentage."""
@@ -225,7 +228,8 @@ class _Comparison:
     def _likely(self, pairs: DataFrame) -> DataFrame:
         named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         known = self._signed.select("set_id", "n_shingles", "signature").join(named, "set_id", "left_semi")
-        known = known.dropDuplicates(["set_id"])
+        # Stored for the same reason: signatures are small.
+        known = checkpointed(known.dropDuplicates(["set_id"]))
         smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
         agreed = F.arrow_udf(_agreement, "long")("sign_a", "sign_b")
         return (
@@ -245,19 +249,30 @@ class _Comparison:
             .withColumn("component", F.coalesce("component", "set_id"))
             .join(sizes, "set_id")
         )
+        parts = members.groupBy("centre", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+        all_size = F.sum("size").alias("all")
         split = (
-            members.groupBy("centre")
-            .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.sum("n_shingles").alias("all"))
-            .where("least != most")
-            .select("centre", F.ceil(F.col("all") / BLOCK_SHINGLES).cast("int").alias("chunks"))
+            parts.groupBy("centre")
+            .agg(F.count("*").alias("parts"), all_size, F.max(F.struct("n", "size", "component")).alias("largest"))
+            .where("parts > 1")
+            .select(
+                "centre",
+                F.col("largest.component").alias("largest"),
+                F.ceil(F.col("all") / BLOCK_SHINGLES).cast("int").alias("chunks"),
+                F.ceil((F.col("all") - F.col("largest.size")) / BLOCK_SHINGLES).cast("int").alias("asking_chunks"),
+            )
         )
-        members = checkpointed(members.join(split, "centre").select("centre", "set_id", "component", "chunks"))
-        chunk = F.expr("cast(pmod(xxhash64(set_id), chunks) as int)")
-        # Each chunk meets every chunk of its centre, itself included, once.
-        blocks = members.withColumn("chunk", chunk).withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
-        blocks = blocks.select(
-            "centre", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "set_id", "component"
-        ).join(self._full_sets(members.select("set_id")), "set_id")
+        members = checkpointed(members.join(checkpointed(split), "centre"))
+
+        def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+            own, other = ("asking_chunks", "chunks") if asks else ("chunks", "asking_chunks")
+            chunk = F.expr(f"cast(pmod(xxhash64(set_id), {own}) as int)").alias("own")
+            every = F.explode(F.expr(f"sequence(0, {other} - 1)")).alias("other")
+            rows = rows.select("centre", "set_id", "component", F.lit(asks).alias("asks"), chunk, every)
+            return rows.withColumnsRenamed({"own": "i", "other": "j"} if asks else {"own": "j", "other": "i"})
+
+        blocks = dealt(members.where("component != largest"), True).unionByName(dealt(members, False))
+        blocks = blocks.join(self._full_sets(members.select("set_id")), "set_id")
         return blocks.groupBy("centre", "i", "j").applyInArrow(_links_in_block(self._percent), "a long, b long")
 
 

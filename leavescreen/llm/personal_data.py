@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,10 @@ WINDOW = 64
 # Characters read on both sides of a digit or an @.
 MARGIN = 16
 SHORTEST_FOUND = 7
+# Stretches of a text are tagged in pieces of at most so many characters.
+LONGEST_PIECE = 4096
+# Windows that are scored together.
+WINDOWS_AT_ONCE = 2048
 
 _SIGN = re.compile(r"[0-9@]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -157,37 +163,72 @@ def train_tagger(documents: DataFrame, windows: int = TRAINING_WINDOWS) -> SpanT
     return tagger
 
 
-def tagged_spans(texts: list[str], tagger: SpanTagger) -> list[list[Span]]:
-    """What the tagger finds in each text."""
-    places, windows = [], []
+def _pieces(texts: list[str]) -> Iterator[tuple[int, int, int, np.ndarray, list[int]]]:
+    """Number of the text, begin, end, characters and starts of the windows of each piece to tag."""
     for number, text in enumerate(texts):
-        for begin, end in _stretches(text):
-            kinds = character_kinds(text[begin:end].ljust(WINDOW))
-            starts = [*range(0, len(kinds) - WINDOW, WINDOW // 2), len(kinds) - WINDOW]
-            places.append((number, begin, end, starts))
-            windows += [kinds[s : s + WINDOW] for s in starts]
-    found: list[list[Span]] = [[] for _ in texts]
-    if not windows:
-        return found
-    scores = np.concatenate([tagger.scores(np.stack(windows[i : i + 2048])) for i in range(0, len(windows), 2048)])
+        for first, last in _stretches(text):
+            for begin in range(first, last, LONGEST_PIECE):
+                end = min(begin + LONGEST_PIECE, last)
+                kinds = character_kinds(text[begin:end].ljust(WINDOW))
+                yield number, begin, end, kinds, [*range(0, len(kinds) - WINDOW, WINDOW // 2), len(kinds) - WINDOW]
+
+
+def _piece_tags(pieces: list, tagger: SpanTagger) -> np.ndarray:
+    """Tags of each piece, from the scores of its windows."""
+    scores = tagger.scores(np.stack([kinds[s : s + WINDOW] for *_, kinds, starts in pieces for s in starts]))
     # A window knows most about its middle.
     trust = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1))[:, None].astype(np.float32)
+    total = np.zeros((len(pieces), max(len(p[3]) for p in pieces), scores.shape[2]), np.float32)
+    weight = np.zeros((*total.shape[:2], 1), np.float32)
     at = 0
-    for number, begin, end, starts in places:
-        total = np.zeros((starts[-1] + WINDOW, scores.shape[2]), np.float32)
-        weight = np.zeros((len(total), 1), np.float32)
+    for row, (*_, starts) in enumerate(pieces):
         for s in starts:
-            total[s : s + WINDOW] += scores[at] * trust
-            weight[s : s + WINDOW] += trust
+            total[row, s : s + WINDOW] += scores[at] * trust
+            weight[row, s : s + WINDOW] += trust
             at += 1
-        tags = tagger.best_tags((total / weight)[: end - begin])
-        borders = [0, *(np.flatnonzero(tags[1:] != tags[:-1]) + 1).tolist(), len(tags)]
-        for b, e in zip(borders[:-1], borders[1:], strict=True):
-            if tags[b]:
-                found[number].append((KINDS[tags[b] - 1], begin + b, begin + e))
+    return tagger.best_tags(total / np.maximum(weight, 1), np.array([end - begin for _, begin, end, *_ in pieces]))
+
+
+def tagged_spans(texts: list[str], tagger: SpanTagger) -> list[list[Span]]:
+    """What the tagger finds in each text, by start."""
+    found: list[list[Span]] = [[] for _ in texts]
+
+    def tag(pieces: list) -> None:
+        for (number, begin, end, *_), tags in zip(pieces, _piece_tags(pieces, tagger), strict=True):
+            tags = tags[: end - begin]
+            borders = [0, *(np.flatnonzero(tags[1:] != tags[:-1]) + 1).tolist(), len(tags)]
+            for b, e in zip(borders[:-1], borders[1:], strict=True):
+                if tags[b]:
+                    kind, own = KINDS[tags[b] - 1], found[number]
+                    # A span that a cut between pieces went through is one again.
+                    whole = own and own[-1][0] == kind and own[-1][2] == begin + b
+                    start = own.pop()[1] if whole else begin + b
+                    own.append((kind, start, begin + e))
+
+    waiting, windows = [], 0
+    for piece in _pieces(texts):
+        waiting.append(piece)
+        windows += len(piece[4])
+        if windows >= WINDOWS_AT_ONCE:
+            tag(waiting)
+            waiting, windows = [], 0
+    if waiting:
+        tag(waiting)
     return found
 
 
+class _Taken:
+    """Which characters are in a span, for spans that are given in order."""
+
+    def __init__(self, spans: list[Span]):
+        self._starts = [s[1] for s in spans]
+        self._ends = list(accumulate((s[2] for s in spans), max))
+
+    def meets(self, begin: int, end: int) -> bool:
+        before = bisect_left(self._starts, end)
+        return before > 0 and self._ends[before - 1] > begin
+
+
 def all_spans(texts: list[str], tagger: SpanTagger | None) -> list[tuple[list[Span], list[Span]]]:
     """For each text the patterns' spans, and those with the tagger's added.
 
@@ -197,13 +238,17 @@ def all_spans(texts: list[str], tagger: SpanTagger | None) -> list[tuple[list[Sp
     by_tagger = tagged_spans(texts, tagger) if tagger else [[] for _ in texts]
     out = []
     for text, base, more in zip(texts, by_pattern, by_tagger, strict=True):
-        every = list(base)
+        every, taken, done = list(base), _Taken(base), 0
         for kind, begin, end in more:
-            while begin > 0 and text[begin - 1].isalnum() and text[begin].isalnum():
+            # Up to `done`, all words are in a span already or were turned down.
+            if begin < done:
+                continue
+            while begin > done and text[begin - 1].isalnum() and text[begin].isalnum():
                 begin -= 1
             while end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
                 end += 1
-            if end - begin >= SHORTEST_FOUND and not any(begin < s[2] and s[1] < end for s in every):
+            done = end
+            if end - begin >= SHORTEST_FOUND and not taken.meets(begin, end):
                 every.append((kind, begin, end))
         out.append((base, _in_order(every)))
     return out
@@ -217,8 +262,8 @@ def personal_spans(documents: DataFrame, tagger: SpanTagger | None = None) -> Da
     """For each document the number of spans of each kind that patterns find, a
     digest of those spans, and all spans as ``kind:start:end``, comma-joined.
 
-    Positions count characters, ends are exclusive. A NULL text is empty. An
-    empty table gives an empty result. Without ``tagger`` one is trained on the
+    Positions count characters, ends are exclusive. A NULL text is empty; a very
+    long one is read whole, in bounded memory. An empty table gives an empty result. Without ``tagger`` one is trained on the
     documents.
     """
     tagger = tagger or train_tagger(documents)

@@ -24,16 +24,18 @@ STRONG = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
+# A weak name begins a word, or a part of one as in dbHost.
+_BEGINS = "(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
 WEAK = {
-    "account": (rf"(?i:(user_?name|user_?id|client_?id|account_?id|access_?key_?id|login)){_ASSIGN}([A-Za-z0-9@._-]+)", 2, 3),
+    "account": (rf"{_BEGINS}(?i:(user_?name|user_?id|client_?id|account_?id|access_?key_?id|login)){_ASSIGN}([A-Za-z0-9@._-]+)", 2, 3),
     # The strong names count here when their value is too short to be strong.
     "key": (
-        r"(?i:(pwd|pass|pin|private_?key|client_?key|credentials?|passphrase|secret_?key|secret_?access_?key"
+        rf"{_BEGINS}(?i:(pwd|pass|pin|private_?key|client_?key|credentials?|passphrase|secret_?key|secret_?access_?key"
         rf"|(?:{_SECRET_NAMES})(?={_ASSIGN}{_VALUE}{{1,7}}(?!{_VALUE})))){_ASSIGN}({_VALUE}+)", 2, 4,
     ),
-    "endpoint": (rf"(?i:(endpoint|host_?name|host|server|base_?url)){_ASSIGN}([A-Za-z0-9:/._-]+)", 2, 4),
+    "endpoint": (rf"{_BEGINS}(?i:(endpoint|host_?name|host|server|base_?url)){_ASSIGN}([A-Za-z0-9:/._-]+)", 2, 4),
     # Some services call the account's name so, others its secret.
-    "access_key": (rf"(?i:(?<!secret)(?<!secret_)(access_?key)){_ASSIGN}(?!AKIA[A-Z0-9]{{12}})({_VALUE}+)", 2, 4),
+    "access_key": (rf"{_BEGINS}(?i:(?<!secret)(?<!secret_)(access_?key)){_ASSIGN}(?!AKIA[A-Z0-9]{{12}})({_VALUE}+)", 2, 4),
 }
 KINDS = [*STRONG, *WEAK]
 # Which part of a credential each kind can be.

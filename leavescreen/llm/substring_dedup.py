@@ -36,8 +36,11 @@ from leavescreen.llm.words import SpanHasher, mixed, split_words, text_slices, w
 
 WINDOW = 20
 PREFIX = 8
-# Bytes of each path's fingerprint; paths are only compared within a part.
-PATH_BYTES = 5
+# Bytes of a path's fingerprint. Two of all 2 ** 64 paths are only taken for each
+# other when they differ, meet in a part and agree in all bits.
+PATH_BYTES = 8
+# Parts are searched together while their rows have fewer bytes than this.
+TOGETHER_BYTES = 16_000_000
 # Windows are compared within so many at once before they are sent on.
 WINDOWS_AT_ONCE = 1_500_000
 # Parts are counted in so many groups. A group with more windows than a task
@@ -145,58 +148,75 @@ def _part_rows(
     if len(large):
         parts = np.where(np.isin(_part_group(parts), large), mixed(parts ^ mixed(paths)), parts)
     begins = _runs(parts[1:] != parts[:-1], ids[1:] != ids[:-1], starts[1:] != starts[:-1] + 1)
-    ends = np.append(begins[1:], len(paths))
-    short = np.ascontiguousarray(paths.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PATH_BYTES])
     offsets = np.concatenate([begins, [len(paths)], np.full(len(gone), len(paths))]).astype(np.int32) * PATH_BYTES
     blobs = pa.Array.from_buffers(
-        pa.binary(), len(begins) + len(gone), [None, pa.py_buffer(offsets), pa.py_buffer(short)]
+        pa.binary(), len(begins) + len(gone), [None, pa.py_buffer(offsets), pa.py_buffer(paths.astype("<u8"))]
     )
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.concatenate([parts[begins], mixed(gone.astype(np.uint64))]).view(np.int64)),
             pa.array(np.concatenate([ids[begins], gone])),
             pa.array(np.concatenate([starts[begins], gone_from]).astype(np.int32)),
-            pa.array(np.concatenate([starts[ends - 1] + 1, gone_to]).astype(np.int32)),
+            # Where a row has paths, their number tells the end.
+            pa.array(np.concatenate([np.zeros(len(begins)), gone_to]).astype(np.int32)),
             blobs,
         ],
         names=["part", "id", "start", "stop", "paths"],
     )
 
 
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows, which come sorted by part, put together to tables of whole parts."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size < TOGETHER_BYTES:
+            continue
+        rows = pa.Table.from_batches(held)
+        parts = rows.column("part").to_numpy()
+        open_from = int((parts != parts[-1]).nonzero()[0].max(initial=-1)) + 1
+        if open_from:
+            yield rows.slice(0, open_from)
+            held = rows.slice(open_from).to_batches()
+            size = sum(b.nbytes for b in held)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _repeats(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if rows is None or not rows.num_rows:
-            return
-        parts, ids, starts, stops = (rows.column(c).to_numpy() for c in ("part", "id", "start", "stop"))
-        sent = pc.binary_length(rows.column("paths")).to_numpy() > 0
-        out = [(ids[~sent], starts[~sent], stops[~sent])]
-
-        # Suffixes whose prefix occurs once have no deep node above them.
-        order = np.flatnonzero(sent)
-        order = order[np.argsort(parts[order])]
-        same = parts[order[1:]] == parts[order[:-1]]
-        order = np.sort(order[np.append(same, False) | np.append(False, same)]) if len(order) else order
-        if len(order):
-            blob = b"".join(rows.column("paths").take(pa.array(order)).to_pylist())
-            lengths = stops[order] - starts[order]
-            paths = np.zeros((lengths.sum(), 8), np.uint8)
-            paths[:, :PATH_BYTES] = np.frombuffer(blob, np.uint8).reshape(-1, PATH_BYTES)
-            paths = paths.view("<u8").ravel()
-            within = np.arange(len(paths)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            paths = mixed(paths ^ mixed(np.repeat(parts[order], lengths).view(np.uint64)))
-            all_ids, all_starts = np.repeat(ids[order], lengths), np.repeat(starts[order], lengths) + within
-            _, repeated = _later(paths, all_ids, all_starts)
-            out.append(_stretches(all_ids[repeated], all_starts[repeated], window))
-        columns = [np.concatenate(x) for x in zip(*out, strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32))],
-            names=["id", "start", "stop"],
-        )
+        for rows in _whole_parts(batches):
+            ids, starts, stops = _repeated_in(rows, window)
+            columns = [pa.array(ids), pa.array(starts.astype(np.int32)), pa.array(stops.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "stop"])
 
     return run
 
 
+def _repeated_in(rows: pa.Table, window: int) -> tuple[np.ndarray, ...]:
+    """Stretches (id, start, stop) that repeat earlier text, from whole parts."""
+    parts, ids, starts, stops = (rows.column(c).to_numpy() for c in ("part", "id", "start", "stop"))
+    sizes = pc.binary_length(rows.column("paths")).to_numpy() // PATH_BYTES
+    gone = sizes == 0
+    out = [(ids[gone], starts[gone], stops[gone])]
+
+    # Suffixes whose prefix occurs once have no deep node above them.
+    order = np.flatnonzero(~gone)
+    if len(order):
+        same = parts[order[1:]] == parts[order[:-1]]
+        order = order[np.append(same, False) | np.append(False, same)]
+    if len(order):
+        blob = b"".join(rows.column("paths").take(pa.array(order)).to_pylist())
+        paths, sizes = np.frombuffer(blob, "<u8"), sizes[order]
+        within = np.arange(len(paths)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        all_ids, all_starts = np.repeat(ids[order], sizes), np.repeat(starts[order], sizes) + within
+        _, repeated = _later(paths, all_ids, all_starts)
+        out.append(_stretches(all_ids[repeated], all_starts[repeated], window))
+    return tuple(np.concatenate(x) for x in zip(*out, strict=True))
+
+
 def suffixes_in_parts(texts: DataFrame, window: int = WINDOW, part_windows: int = PART_WINDOWS) -> DataFrame:
     """Rows of _PART_ROW; no part has more than ``part_windows`` different windows."""
     sizes = texts.mapInArrow(_part_sizes(window), "group long, size long").groupBy("group").agg(F.sum("size").alias("size"))
@@ -209,7 +229,8 @@ def repeated_stretches(documents: DataFrame, window: int = WINDOW, part_windows:
     overlap) covered by windows that also start earlier in the corpus."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     suffixes = suffixes_in_parts(texts, window, part_windows)
-    return suffixes.repartition("part").mapInArrow(_repeats(window), "id long, start int, stop int")
+    by_part = suffixes.repartition("part").sortWithinPartitions("part")
+    return by_part.mapInArrow(_repeats(window), "id long, start int, stop int")
 
 
 def _kept_words(text: str | None, gone: list | None) -> tuple[int, int, bytes]:

@@ -22,7 +22,7 @@ _LOWERED = _BYTE_VALUES.copy()
 _LOWERED[65:91] = _BYTE_VALUES[97:123]
 # Texts are handled in slices of about this many bytes, which bounds memory
 # (a longer single text makes a slice of its own).
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 
 _powers: dict[int, np.ndarray] = {}
 
