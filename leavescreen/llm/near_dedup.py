@@ -88,7 +88,7 @@ def _signatures(width: int):
                 n = len(sizes)
                 sets = _set_ids(shingles, bounds)
                 bands: list = [None] * n
-                signatures: list = [None] * n
+                signed = np.zeros((0, len(_MULTIPLIERS)), np.int16)
                 if len(full):
                     least = minima(shingles, bounds[full])
                     keys = np.stack(
@@ -98,17 +98,18 @@ def _signatures(width: int):
                         ],
                         axis=1,
                     ).view(np.int64)
-                    short = np.ascontiguousarray((least >> np.uint64(48)).astype(np.uint16).T)
+                    signed = np.ascontiguousarray((least >> np.uint64(48)).astype(np.uint16).T).view(np.int16)
                     for i, at in enumerate(full.tolist()):
                         bands[at] = keys[i]
-                        signatures[at] = short[i].tobytes()
+                ends = np.concatenate([[0], np.cumsum(sizes > 0)]).astype(np.int32) * len(_MULTIPLIERS)
+                signatures = pa.ListArray.from_arrays(pa.array(ends), pa.array(signed.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").slice(first, n),
                         pa.array(sizes, pa.int64()),
                         pa.array(sets.view(np.int64)),
                         pa.array(bands, pa.list_(pa.int64())),
-                        pa.array(signatures, pa.binary()),
+                        signatures,
                     ],
                     names=["id", "n_shingles", "set_id", "bands", "signature"],
                 )
@@ -121,12 +122,12 @@ def _full_sets(width: int):
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
                 shingles, bounds = shingle_sets(data, offsets, width)
-                sets = [shingles[b:e].tobytes() for b, e in zip(bounds[:-1], bounds[1:], strict=True)]
+                sets = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("set_id").slice(first, len(sets)),
                         pa.array(_set_ids(shingles, bounds).view(np.int64)),
-                        pa.array(sets, pa.binary()),
+                        sets,
                     ],
                     names=["owner", "set_id", "shingles"],
                 )
@@ -134,22 +135,6 @@ def _full_sets(width: int):
     return run
 
 
-def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    """In how many minima two signatures agree."""
-    pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
-    return pa.array([int((np.frombuffer(a, np.uint16) == np.frombuffer(b, np.uint16)).sum()) for a, b in pairs], pa.int64())
-
-
-def _common(left: pa.Array, right: pa.Array) -> pa.Array:
-    """How many shingles two full sets share."""
-    out = []
-    for a, b in zip(left, right, strict=True):
-        both = np.concatenate([np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)])
-        both.sort()
-        out.append(int((both[1:] == both[:-1]).sum()))
-    return pa.array(out, pa.int64())
-
-
 def _links_in_block(percent: int):
     """Compare the sets that ask with all sets of a chunk, where they lie in different components."""
 
@@ -157,7 +142,7 @@ def _links_in_block(percent: int):
         sets = block.column("set_id").to_numpy()
         of = block.column("component").to_numpy()
         asks = np.asarray(block.column("asks"))
-        rows = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles").combine_chunks()]
+        rows = [np.sort(x.values.to_numpy()) for x in block.column("shingles").combine_chunks()]
         found: list[tuple[int, int]] = []
         met = np.flatnonzero(~asks)
         if len(met) and asks.any():
@@ -209,14 +194,14 @@ class _Comparison:
         with a set that has very many partners can be split between tasks."""
         owners = self._owners.join(named.distinct(), "set_id", "left_semi")
         texts = self._texts.join(owners, "id").select("set_id", "text")
-        sets = texts.mapInArrow(_full_sets(self._width), "owner long, set_id long, shingles binary")
+        sets = texts.mapInArrow(_full_sets(self._width), "owner long, set_id long, shingles array<long>")
         return sets.where("owner = set_id").drop("owner")
 
     def with_centres(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) whose similarity reaches the percentage."""
         likely = checkpointed(self._likely(pairs))
         sets = self._full_sets(likely.select(F.col("a").alias("set_id")).union(likely.select("b")))
-        common = F.arrow_udf(_common, "long")("of_a", "of_b")
+        common = F.size(F.array_intersect("of_a", "of_b"))
         compared = (
             likely.join(sets.toDF("a", "of_a"), "a")
             .join(sets.toDF("b", "of_b"), "b")
@@ -231,7 +216,7 @@ class _Comparison:
         # Stored for the same reason: signatures are small.
         known = checkpointed(known.dropDuplicates(["set_id"]))
         smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-        agreed = F.arrow_udf(_agreement, "long")("sign_a", "sign_b")
+        agreed = F.expr("size(filter(zip_with(sign_a, sign_b, (x, y) -> x = y), same -> same))")
         return (
             pairs.join(known.toDF("a", "size_a", "sign_a"), "a")
             .join(known.toDF("b", "size_b", "sign_b"), "b")
@@ -286,7 +271,7 @@ def near_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     empty result. NULL ids count as one id below all others.
     """
     texts = documents.select(row_id("doc_id").alias("id"), "text")
-    schema = "id long, n_shingles long, set_id long, bands array<long>, signature binary"
+    schema = "id long, n_shingles long, set_id long, bands array<long>, signature array<short>"
     signed = checkpointed(texts.mapInArrow(_signatures(width), schema))
     compare = _Comparison(texts, signed, width, percent)
     pairs = checkpointed(_candidates(signed))

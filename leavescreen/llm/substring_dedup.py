@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from leavescreen.llm.words import SpanHasher, mixed, split_words, text_slices, window_hashes
 
 WINDOW = 20
-PREFIX = 8
+PREFIX = 6
 # Bytes of a path's fingerprint. Two of all 2 ** 64 paths are only taken for each
 # other when they differ, meet in a part and agree in all bits.
 PATH_BYTES = 8
