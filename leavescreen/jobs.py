@@ -8,11 +8,21 @@ parameters default to :data:`DEFAULT_AS_OF`; schedulers pass their own.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leavescreen.plans import contracts, intake, leaves, quality, report_runs, reviews, screening
+from leavescreen.plans import (
+    contracts,
+    id_repair,
+    intake,
+    leaves,
+    outcomes,
+    quality,
+    report_runs,
+    request_history,
+    reviews,
+    screening,
+)
 from leavescreen.plans.statements import PRESCRIBERS_BY_EMPLOYER
 from leavescreen.sources.sql import run_sql
 from leavescreen.sources.tables import load_tables
@@ -51,10 +61,9 @@ def daily_screening_run(
     spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_root: str | None = None
 ) -> DataFrame:
     """Write the day's report and decisions (by default to a new folder under
-    the shared checkpoint folder), log the message and return the decisions."""
+    the shared checkpoint folder) with a message that announces them, and return the decisions."""
     out_root = out_root or new_run_root(spark, "daily_screening_run")
-    message, decisions = report_runs.run_daily_screening(_t(spark, tables_dir, *REPORT_INPUTS), as_of, out_root)
-    logging.getLogger(__name__).info(message)
+    _, decisions = report_runs.run_daily_screening(_t(spark, tables_dir, *REPORT_INPUTS), as_of, out_root)
     return decisions
 
 
@@ -177,6 +186,15 @@ def requests_current_state(spark: SparkSession, tables_dir: str, table: str | No
     return intake.current_requests(spark, table)
 
 
+def request_version_history(spark: SparkSession, tables_dir: str, table: str | None = None, load: int = 0) -> DataFrame:
+    """Add the requests as load number ``load`` to the history at ``table`` (a
+    fresh one under spark.checkpoint.dir by default), and return every version
+    of each request."""
+    table = table or new_run_root(spark, "request_history")
+    request_history.add_request_load(spark, _t(spark, tables_dir, "requests")["requests"], table, load)
+    return request_history.request_history(spark, table)
+
+
 def member_profile(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return intake.member_profile(
         _t(spark, tables_dir, "requests", "leaves", "contracts", "beneficiaries", "member_actions"), as_of
@@ -441,3 +459,18 @@ def leave_duration_by_diagnosis(spark: SparkSession, tables_dir: str) -> DataFra
     from leavescreen.plans.policy_review import leave_duration_by_diagnosis as run
 
     return run(_t(spark, tables_dir, "requests", "leaves"))
+
+
+# Outcomes of leaves, and repair of member ids.
+
+
+def score_threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.score_threshold_curve(_t(spark, tables_dir, "predictions", "requests", "leaves"))
+
+
+def prescriber_case_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.prescriber_case_mix(_t(spark, tables_dir, "predictions", "requests", "leaves"))
+
+
+def orphan_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return id_repair.orphan_id_repair(_t(spark, tables_dir, *id_repair.KNOWING, *id_repair.ASKING))

@@ -29,17 +29,6 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def explode_days(df: DataFrame, lo: str, hi: str, day: str = "day") -> DataFrame:
-    """One row per day of each valid interval, with the day in column ``day``.
-
-    Rows without a valid interval are dropped. Work is proportional to the
-    total interval length.
-    """
-    return df.where(valid_period(F.col(lo), F.col(hi))).withColumn(
-        day, F.explode(F.sequence(F.col(lo), F.col(hi)))
-    )
-
-
 def earliest_stats(order: Column, ident: Column, when: Column | None = None) -> tuple[Column, Column]:
     """Aggregates that identify the smallest ``order`` value of a group and the
     smallest and largest ``ident`` reaching it.

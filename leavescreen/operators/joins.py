@@ -27,17 +27,43 @@ def bounded_broadcast(lookup: DataFrame, max_bytes: int = LOOKUP_MAX_BYTES) -> D
 
 # Parts into which the rows of one key are dealt when they meet a lookup.
 KEY_PARTS = 16
+# A key with more than one in so many rows is heavy. There can be no more heavy keys than this.
+HEAVY_ONE_IN = 1000
 
 
-def join_in_parts(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str, deal: str, how: str = "inner") -> DataFrame:
+def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys (``heavy``) that hold a large share of ``rows``; never more than
+    ``HEAVY_ONE_IN`` of them. Counts ``rows``, so store them first."""
+    limit = rows.count() / HEAVY_ONE_IN
+    return rows.groupBy(F.col(key).alias("heavy")).agg(F.count("*").alias("_n")).where(F.col("_n") > limit).select("heavy")
+
+
+def join_in_parts(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    lookup_key: str,
+    deal: str,
+    how: str = "inner",
+    heavy: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to a lookup on a key that can hold a large share of them.
 
     The rows of a key are dealt into parts by the column ``deal``, and the
     lookup is copied for every part, so no task gets all rows of a key. Meant
-    for lookups with few rows for each key.
+    for lookups with few rows for each key. With ``heavy`` (see
+    :func:`heavy_keys`) only those keys are dealt and copied.
     """
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(deal), F.lit(KEY_PARTS)).cast("int"))
-    copies = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
+    part, parts = F.pmod(F.xxhash64(deal), F.lit(KEY_PARTS)).cast("int"), F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))
+    if heavy is None:
+        dealt = rows.withColumn("_part", part)
+        copies = lookup.withColumn("_copy", F.explode(parts))
+    else:
+        marked = F.broadcast(heavy)
+        dealt = rows.join(marked, F.col(key) == F.col("heavy"), "left")
+        dealt = dealt.withColumn("_part", F.when(F.col("heavy").isNull(), 0).otherwise(part)).drop("heavy")
+        copies = lookup.join(marked, F.col(lookup_key) == F.col("heavy"), "left")
+        copies = copies.withColumn("_copy", F.explode(F.when(F.col("heavy").isNull(), F.array(F.lit(0))).otherwise(parts))).drop("heavy")
     same = (F.col(key) == F.col(lookup_key)) & (F.col("_part") == F.col("_copy"))
     return dealt.join(copies, same, how).drop("_part", "_copy")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leavescreen import schemas
@@ -146,6 +146,11 @@ def diagnosis_cap_violations(t: Tables) -> DataFrame:
 NUMBERS_PER_PART = 1_000_000
 
 
+def request_part() -> Column:
+    """The part of a stored table that a request belongs to."""
+    return F.coalesce(F.floor(F.col("request_no") / NUMBERS_PER_PART), F.lit(-1)).cast("int")
+
+
 def newest_requests(requests: DataFrame) -> DataFrame:
     """One row per (request_no, member_id): the most recently loaded version
     (ties: smallest reviewer, then smallest reception, NULLs last)."""
@@ -158,8 +163,7 @@ def upsert_requests(spark: SparkSession, requests: DataFrame, path: str, load: i
     An older version never replaces a newer one, and applying a load again
     changes nothing.
     """
-    part = F.coalesce(F.floor(F.col("request_no") / NUMBERS_PER_PART), F.lit(-1)).cast("int")
-    upsert(spark, requests, path, load, part, newest_requests)
+    upsert(spark, requests, path, load, request_part(), newest_requests)
 
 
 def current_requests(spark: SparkSession, path: str) -> DataFrame:

@@ -32,6 +32,12 @@ def _bad_predecessor(policy: Policy) -> Column:
     return F.coalesce(F.col("resolution_code").isin(*policy.bad_predecessor_resolutions), F.lit(False))
 
 
+def _dated(kind: int, days: Column) -> Column:
+    """An array of (kind, day) for an array of days; a NULL array is empty."""
+    pairs = F.transform(days, lambda day: F.struct(F.lit(kind).alias("kind"), day.alias("day")))
+    return F.coalesce(pairs, F.expr("cast(array() as array<struct<kind:int,day:date>>)"))
+
+
 def history_day_stats(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per (member_id, day), what the history offers a leave probing that day.
 
@@ -42,37 +48,17 @@ def history_day_stats(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     * ``pred_min``: smallest id of a rejected or reduced leave whose approved
       period ends ``predecessor_gap_days`` before the day.
     """
-    base = history.select(
-        "member_id",
-        F.col("leave_id").alias("id"),
-        F.unix_date("issued_on").alias("o"),
-        "approved_from",
-        "approved_to",
-        _blocks_overlap(policy).alias("blocks"),
-        _bad_predecessor(policy).alias("bad"),
-    )
-    cover = (
-        base.where(F.col("blocks") & valid_period(F.col("approved_from"), F.col("approved_to")))
-        .select("member_id", F.explode(F.sequence("approved_from", "approved_to")).alias("day"), "o", "id")
-        .withColumn("kind", F.lit(0))
-    )
-    points = (
-        base.where(F.col("blocks"))
-        .select("member_id", F.explode(F.array("approved_from", "approved_to")).alias("day"), "o", "id")
-        .where(F.col("day").isNotNull())
-        .withColumn("kind", F.lit(1))
-    )
-    preds = (
-        base.where(F.col("bad") & F.col("approved_to").isNotNull())
-        .select(
-            "member_id",
-            F.date_add("approved_to", policy.predecessor_gap_days).alias("day"),
-            "o",
-            "id",
-        )
-        .withColumn("kind", F.lit(2))
-    )
-    rows = cover.unionByName(points).unionByName(preds)
+    period = valid_period(F.col("approved_from"), F.col("approved_to"))
+    blocks, bad = _blocks_overlap(policy), _bad_predecessor(policy)
+    # A leave offers its days (kind 0), its endpoints (1) and the day after it (2).
+    offers = [
+        _dated(0, F.when(blocks & period, F.sequence("approved_from", "approved_to"))),
+        _dated(1, F.when(blocks, F.array("approved_from", "approved_to"))),
+        _dated(2, F.when(bad, F.array(F.date_add("approved_to", policy.predecessor_gap_days)))),
+    ]
+    rows = history.select(
+        "member_id", F.unix_date("issued_on").alias("o"), F.col("leave_id").alias("id"), F.inline(F.concat(*offers))
+    ).where("day IS NOT NULL")
     kind = F.col("kind")
     cov_lo, cov_hi = earliest_stats(F.col("o"), F.col("id"), kind == 0)
     pt_lo, pt_hi = earliest_stats(F.col("o"), F.col("id"), kind == 1)
@@ -97,32 +83,18 @@ def leave_flags(probe: DataFrame, history: DataFrame, policy: Policy = DEFAULT_P
     endpoint in its period (closed ranges; a NULL never matches).
     """
     stats = history_day_stats(history, policy)
-    base = probe.select(
-        "leave_id", "member_id", F.unix_date("issued_on").alias("o"), "start_on", "approved_from", "approved_to"
-    )
     # kind: 0 = my endpoint (look for covering periods), 1 = a day of my
     # period (look for endpoints), 2 = my start (look for predecessors),
     # 3 = no day (keeps leaves that probe nothing).
-    single = base.select(
-        "leave_id",
-        "member_id",
-        "o",
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("kind"), F.col("approved_from").alias("day")),
-                F.struct(F.lit(0).alias("kind"), F.col("approved_to").alias("day")),
-                F.struct(F.lit(2).alias("kind"), F.col("start_on").alias("day")),
-                F.struct(F.lit(3).alias("kind"), F.lit(None).cast("date").alias("day")),
-            )
-        ).alias("p"),
-    ).select("leave_id", "member_id", "o", "p.kind", "p.day")
-    single = single.where(F.col("day").isNotNull() | (F.col("kind") == 3))
-    span = (
-        base.where(valid_period(F.col("approved_from"), F.col("approved_to")))
-        .select("leave_id", "member_id", "o", F.explode(F.sequence("approved_from", "approved_to")).alias("day"))
-        .withColumn("kind", F.lit(1))
-    )
-    probes = single.unionByName(span)
+    period = valid_period(F.col("approved_from"), F.col("approved_to"))
+    looks = [
+        _dated(0, F.array("approved_from", "approved_to")),
+        _dated(1, F.when(period, F.sequence("approved_from", "approved_to"))),
+        _dated(2, F.array("start_on")),
+        _dated(3, F.array(F.lit(None).cast("date"))),
+    ]
+    probes = probe.select("leave_id", "member_id", F.unix_date("issued_on").alias("o"), F.inline(F.concat(*looks)))
+    probes = probes.where("day IS NOT NULL OR kind = 3")
     # The stats side has one row per (member, day), so a member with many
     # leaves is spread over its days.
     joined = probes.join(stats, ["member_id", "day"], "left")

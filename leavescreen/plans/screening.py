@@ -37,15 +37,20 @@ from leavescreen.functions.columns import (
     month_boundaries,
     text_key,
 )
-from leavescreen.operators.joins import bounded_broadcast, exclude_matching, join_in_parts, keep_matching, within_interval
+from leavescreen.operators.joins import (
+    bounded_broadcast,
+    exclude_matching,
+    heavy_keys,
+    join_in_parts,
+    keep_matching,
+    within_interval,
+)
 from leavescreen.plans.leave_history import leave_flags
 from leavescreen.policy import DEFAULT_POLICY, Policy
+from leavescreen.sources.checkpoints import checkpointed
 
 Tables = dict[str, DataFrame]
 
-# Parts into which a member's leave history is dealt when it is searched.
-HISTORY_PARTS = 16
-
 RULE_IDS = tuple(f"R{i:02d}" for i in range(1, 17))
 
 
@@ -91,6 +96,9 @@ def _leaves(t: Tables) -> DataFrame:
         F.col("leave_id").alias("l_leave_id"),
         F.col("member_id").alias("l_member_id"),
         F.col("issued_on").alias("l_issued_on"),
+        F.col("start_on").alias("l_start_on"),
+        F.col("approved_from").alias("l_approved_from"),
+        F.col("approved_to").alias("l_approved_to"),
         F.col("reason_code").alias("l_reason_code"),
         F.col("remarks").alias("l_remarks"),
     )
@@ -100,14 +108,16 @@ def _pair_key_join(p: DataFrame, q: DataFrame, how: str) -> DataFrame:
     return p.join(q, text_key(p["p_request_no"], p["p_member_id"]) == text_key(q["q_request_no"], q["q_member_id"]), how)
 
 
+def _flagged_actions(t: Tables, policy: Policy) -> DataFrame:
+    """The member of each flagged action. Not distinct: a join with a plain scan
+    can be split between tasks where a member has very many rows."""
+    flagged = t["member_actions"].where(F.col("action_code").isin(*policy.flagged_action_codes))
+    return flagged.select(F.col("member_id").alias("f_member_id"))
+
+
 def flagged_members(t: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Distinct member ids with a flagged action (R01 rejects them)."""
-    return (
-        t["member_actions"]
-        .where(F.col("action_code").isin(*policy.flagged_action_codes))
-        .select(F.col("member_id").alias("f_member_id"))
-        .distinct()
-    )
+    return _flagged_actions(t, policy).distinct()
 
 
 # --------------------------------------------------------------------------
@@ -175,9 +185,9 @@ def member_pairs(t: Tables) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def screened_requests(t: Tables, policy: Policy, received_since: dt.date | None) -> DataFrame:
-    """Prediction-request-leave rows passing every rule except R04 and R10,
-    with the reason join's multiplicity applied. Requests received before
+def report_candidates(t: Tables, policy: Policy, received_since: dt.date | None) -> DataFrame:
+    """Prediction-request-leave rows passing every rule that reads only these
+    tables, the day caps and the member's actions. Requests received before
     ``received_since`` are dropped at the scan (R04 can never pass them)."""
     p = _predictions(t).where(
         F.col("p_leave_type").isin(*policy.leave_types) & (F.col("p_channel_code") == policy.electronic_channel)
@@ -198,54 +208,59 @@ def screened_requests(t: Tables, policy: Policy, received_since: dt.date | None)
         q = q.where(F.col("q_received_at") >= F.lit(dt.datetime.combine(received_since, dt.time())))
     q = _with_caps(q, t)
     q = q.where(F.col("cap_max_days").isNull() | (F.col("q_days") <= F.col("cap_max_days")))
-    q = exclude_matching(q, flagged_members(t, policy), F.col("q_member_id") == F.col("f_member_id"))
-
-    # Leave checks run only for the first leaves of the requests still in
-    # play: R13 on the remarks, R14 against contracts, and R03 and R15
-    # against the full history of those leaves' members.
-    leaves = _leaves(t).where(lacks_prefixes(F.col("l_remarks"), policy.employer_rejection_prefixes))
-    leaves = keep_matching(leaves, q.select(F.col("q_first_leave_id").alias("_fl")), F.col("l_leave_id") == F.col("_fl"))
-    leaves = within_interval(leaves, t["contracts"], "l_member_id", "l_issued_on", "valid_from", "valid_to", "member_id")
-    leaves = _keep_clean_history(leaves, t, policy)
+    q = exclude_matching(q, _flagged_actions(t, policy), F.col("q_member_id") == F.col("f_member_id"))
 
     pq = _pair_key_join(p, q, "inner").where(
         (F.col("p_prescriber_id") != F.col("q_member_id")) & (signal_column(policy) == policy.green_signal)
     )
-    pql = pq.join(leaves, pq["q_first_leave_id"] == leaves["l_leave_id"], "inner")
-    reasons = t["reasons"].select(F.col("reason_code").alias("r_code"))
-    return pql.join(bounded_broadcast(reasons), pql["l_reason_code"] == F.col("r_code"), "left").drop("r_code")
+    leaves = _leaves(t).where(lacks_prefixes(F.col("l_remarks"), policy.employer_rejection_prefixes)).drop("l_remarks")
+    return pq.join(leaves, pq["q_first_leave_id"] == leaves["l_leave_id"], "inner")
 
 
-def _keep_clean_history(cands: DataFrame, t: Tables, policy: Policy) -> DataFrame:
-    """Candidate leaves (role columns) with no bad predecessor and no
-    overlapping earlier leave."""
-    leaves = t["leaves"]
-    probe = keep_matching(leaves, cands.select(F.col("l_leave_id").alias("_id")), F.col("leave_id") == F.col("_id"))
-    history = _history_in_reach(probe, leaves)
-    flags = leave_flags(probe, history, policy)
+def screened_requests(t: Tables, policy: Policy, received_since: dt.date | None) -> DataFrame:
+    """Prediction-request-leave rows passing every rule except R04 and R10,
+    with the reason join's multiplicity applied.
+
+    The candidates are worked out once and stored. The contracts and the leave
+    history are then searched for their leaves only."""
+    rows = checkpointed(report_candidates(t, policy, received_since))
+    own = ["leave_id", "member_id", "issued_on", "start_on", "approved_from", "approved_to"]
+    probe = rows.select(*[F.col(f"l_{c}").alias(c) for c in own]).distinct()
+    probe = within_interval(probe, t["contracts"], "member_id", "issued_on", "valid_from", "valid_to")
+    flags = leave_flags(probe, _history_in_reach(rows, t["leaves"]), policy)
     clean = flags.where(F.col("no_bad_predecessor") & F.col("no_overlap")).select(F.col("leave_id").alias("ok_id"))
-    return keep_matching(cands, clean, F.col("l_leave_id") == F.col("ok_id"))
+    rows = keep_matching(rows, clean, F.col("l_leave_id") == F.col("ok_id"))
+    reasons = t["reasons"].select(F.col("reason_code").alias("r_code"))
+    return checkpointed(rows.join(bounded_broadcast(reasons), F.col("l_reason_code") == F.col("r_code"), "left").drop("r_code"))
 
 
-def _history_in_reach(probe: DataFrame, leaves: DataFrame) -> DataFrame:
-    """The leaves of the probed members that can matter to a probed leave:
-    those whose approved period touches the days from before a member's first
-    probed day to the last one.
+def _history_in_reach(rows: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The leaves that can matter to the candidates ``rows``: those of their
+    members whose approved period touches the days from before the first
+    candidate leave to the last one. Those days become a filter of the scan.
 
-    Each member's reach is one row. It is copied for every part of a member's
-    history, so a member with very many leaves is spread over tasks.
+    Neither side of the join is an aggregate, so adaptive execution can split
+    the history of a member with very many leaves.
     """
-    days = F.array("start_on", "approved_from", "approved_to")
-    reach = probe.groupBy(F.col("member_id").alias("_member")).agg(
-        F.date_sub(F.min(F.array_min(days)), 1).alias("_first"), F.max(F.array_max(days)).alias("_last")
-    )
-    reach = reach.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_PARTS - 1))))
-    part = F.pmod(F.xxhash64("leave_id"), F.lit(HISTORY_PARTS)).cast("int")
-    touches = (F.greatest("approved_from", "approved_to") >= F.col("_first")) & (
-        F.least("approved_from", "approved_to") <= F.col("_last")
-    )
-    same = (F.col("member_id") == F.col("_member")) & (part == F.col("_part"))
-    return leaves.join(reach, same & touches).select(*leaves.columns)
+    days = F.array("l_start_on", "l_approved_from", "l_approved_to")
+    first, last = rows.agg(F.date_sub(F.min(F.array_min(days)), 1), F.max(F.array_max(days))).first()
+    ends = [F.col("approved_from"), F.col("approved_to")]
+    touches = ((ends[0] >= F.lit(first)) | (ends[1] >= F.lit(first))) & ((ends[0] <= F.lit(last)) | (ends[1] <= F.lit(last)))
+    members = rows.select(F.col("l_member_id").alias("_member"))
+    return keep_matching(leaves.where(touches), members, F.col("member_id") == F.col("_member"))
+
+
+def _tenured(rows: DataFrame, t: Tables, passes: Column | None = None) -> DataFrame:
+    """Each of ``rows`` (stored) with every contract and beneficiary of its
+    member; ``passes`` may drop combinations beforehand."""
+    members = rows.select(F.col("q_member_id").alias("_member"))
+    asked = {
+        name: keep_matching(t[name], members, F.col("member_id") == F.col("_member")) for name in ("contracts", "beneficiaries")
+    }
+    pairs = member_pairs(asked)
+    pairs = pairs if passes is None else pairs.where(passes)
+    heavy = checkpointed(heavy_keys(rows, "q_member_id"))
+    return join_in_parts(rows, pairs, "q_member_id", "m_member_id", deal="q_request_no", heavy=heavy)
 
 
 def project_report(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -260,11 +275,8 @@ def eligibility_report(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLIC
     final_signal). Repeated candidate rows stay repeated."""
     cutoff_day = _cutoff_date(as_of, policy)
     base = screened_requests(t, policy, received_since=cutoff_day)
-    pairs = member_pairs(t).where(
-        tenure_passes(F.col("m_credited_months"), F.col("m_valid_from"), as_date_literal(as_of), policy)
-    )
-    rows = join_in_parts(base, pairs, "q_member_id", "m_member_id", deal="q_request_no")
-    return project_report(rows, policy)
+    passes = tenure_passes(F.col("m_credited_months"), F.col("m_valid_from"), as_date_literal(as_of), policy)
+    return project_report(_tenured(base, t, passes), policy)
 
 
 def _cutoff_date(as_of: dt.date, policy: Policy) -> dt.date:
@@ -292,8 +304,7 @@ def reports_for_dates(t: Tables, from_date: dt.date, to_date: dt.date, policy: P
     dated = dated.where(
         received_on() >= lookback_cutoff(F.col("as_of"), policy.monday_lookback_days, policy.other_lookback_days)
     )
-    pairs = member_pairs(t)
-    rows = join_in_parts(dated, pairs, "q_member_id", "m_member_id", deal="q_request_no").where(
+    rows = _tenured(dated, t).where(
         tenure_passes(F.col("m_credited_months"), F.col("m_valid_from"), F.col("as_of"), policy)
     )
     return rows.select(F.col("as_of"), *_report_cols(policy))
@@ -399,7 +410,7 @@ def rule_outcomes(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) ->
     p = _predictions(t)
     q = _with_caps(_requests(t), t)
     flagged = flagged_members(t, policy)
-    q = q.join(flagged, q["q_member_id"] == flagged["f_member_id"], "left")
+    q = join_in_parts(q, flagged, "q_member_id", "f_member_id", deal="q_request_no", how="left")
     pq = _pair_key_join(p, q, "left")
 
     leaves = t["leaves"]
@@ -416,7 +427,8 @@ def rule_outcomes(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) ->
     # know them, so it is not recomputed here.
     wanted = t["requests"].select(F.col("first_leave_id").alias("_fl"))
     probe = keep_matching(leaves, wanted, F.col("leave_id") == F.col("_fl"))
-    history = keep_matching(leaves, probe.select("member_id").distinct(), "member_id")
+    # Not distinct, so that the history of a member with very many leaves can be split between tasks.
+    history = keep_matching(leaves, probe.select("member_id"), "member_id")
     flags = leave_flags(probe, history, policy).withColumnRenamed("leave_id", "h_leave_id")
     in_force = within_interval(
         probe.select("leave_id", "member_id", "issued_on"),

@@ -12,11 +12,13 @@ from tests.oracle import assert_same_bag, duck
 AS_OF = dt.date(2024, 1, 15)
 
 CHECKED = [
+    "request_version_history",
+    "score_threshold_curve",
+    "prescriber_case_mix",
+    "orphan_id_repair",
     "candidate_rows",
     "concat_key_join",
     "key_collision_audit",
-    "leave_history_flags",
-    "interval_overlap_pairs",
     "adjacent_predecessor_pairs",
     "contract_in_force_pairs",
     "leave_admin_flags",

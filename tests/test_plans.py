@@ -4,14 +4,23 @@ and pushes the reception window into the request scan."""
 import re
 
 from leavescreen import jobs
+from leavescreen.plans import screening
+from leavescreen.policy import DEFAULT_POLICY
+from leavescreen.sources.tables import load_tables
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _candidates_plan(spark, data_dir) -> str:
+    """The plan of the report's first half, whose rows are stored."""
+    tables = load_tables(spark, str(data_dir / "sf0.01"), None)
+    return _plan(screening.report_candidates(tables, DEFAULT_POLICY, jobs.DEFAULT_AS_OF))
+
+
 def test_report_plan_has_no_pairwise_join_or_python(spark, data_dir):
-    plan = _plan(jobs.eligibility_report(spark, str(data_dir / "sf0.01")))
+    plan = _plan(jobs.eligibility_report(spark, str(data_dir / "sf0.01"))) + _candidates_plan(spark, data_dir)
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert node not in plan
 
@@ -21,7 +30,7 @@ def test_reception_window_reaches_the_request_scan(spark, data_dir):
     old = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        plan = _plan(jobs.eligibility_report(spark, str(data_dir / "sf0.01")))
+        plan = _candidates_plan(spark, data_dir)
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     scans = [line for line in plan.split("\n") if "requests.parquet" in line and "PushedFilters" in line]
@@ -29,7 +38,8 @@ def test_reception_window_reaches_the_request_scan(spark, data_dir):
 
 
 def test_report_scan_reads_only_needed_columns(spark, data_dir):
-    plan = _plan(jobs.eligibility_report(spark, str(data_dir / "sf0.01")))
+    plan = _candidates_plan(spark, data_dir)
+    assert "leaves.parquet" in plan
     for line in plan.split("\n"):
         if "leaves.parquet" in line and "ReadSchema" in line:
             assert "employer_id" not in line.split("ReadSchema")[1]
@@ -39,3 +49,24 @@ def test_leave_flags_plan_has_no_pairwise_join(spark, data_dir):
     for name in ("leave_history_flags", "interval_overlap_pairs", "rule_funnel"):
         plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_report_reads_each_table_few_times(spark, data_dir, monkeypatch):
+    plans = []
+    stored = screening.checkpointed
+    monkeypatch.setattr(screening, "checkpointed", lambda rows: plans.append(_plan(rows)) or stored(rows))
+    plans.append(_plan(jobs.eligibility_report(spark, str(data_dir / "sf0.01"))))
+    assert len(re.findall("FileScan parquet", "".join(plans))) <= 12
+
+
+def test_history_of_one_member_can_be_split_between_tasks(spark, data_dir):
+    # No aggregate may stand right below the join with the member's leaves.
+    tables = load_tables(spark, str(data_dir / "sf0.01"), None)
+    rows = screening.report_candidates(tables, DEFAULT_POLICY, jobs.DEFAULT_AS_OF).checkpoint()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(screening._history_in_reach(rows, tables["leaves"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and not re.search(r"Aggregate\(keys=\[\w", plan)

@@ -161,8 +161,11 @@ def test_decisions_and_fanout(spark, case, tmp_path):
     }
     out = jobs.daily_screening_run(spark, folder, AS_OF, str(tmp_path)).collect()
     assert {(*r[:4], tuple(r[4])) for r in out} == decided
-    written = [p for p in tmp_path.glob("reporte_*") if not p.name.endswith("_summary")]
-    assert spark.read.parquet(str(written[0])).count() == len(list(report_rows(screening)))
+    (written,) = (p for p in tmp_path.glob("reporte_*") if not p.name.endswith(("_summary", "_message")))
+    n_rows = len(list(report_rows(screening)))
+    assert spark.read.parquet(str(written)).count() == n_rows
+    message = spark.read.text(f"{written}_message").first()["value"]
+    assert message.startswith(f"Run {written.name.removeprefix('reporte_')}: {n_rows} report rows")
 
 
 def test_rule_history(spark, case):
