@@ -31,11 +31,12 @@ KEY_PARTS = 16
 HEAVY_ONE_IN = 1000
 
 
-def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys (``heavy``) that hold a large share of ``rows``; never more than
-    ``HEAVY_ONE_IN`` of them. Counts ``rows``, so store them first."""
+def heavy_keys(rows: DataFrame, key: str) -> list:
+    """The keys that hold a large share of ``rows``; never as many as
+    ``HEAVY_ONE_IN``. Counts ``rows``, so store them first."""
     limit = rows.count() / HEAVY_ONE_IN
-    return rows.groupBy(F.col(key).alias("heavy")).agg(F.count("*").alias("_n")).where(F.col("_n") > limit).select("heavy")
+    counts = rows.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("n"))
+    return [r["key"] for r in counts.where(F.col("n") > limit).collect() if r["key"] is not None]
 
 
 def join_in_parts(
@@ -45,7 +46,7 @@ def join_in_parts(
     lookup_key: str,
     deal: str,
     how: str = "inner",
-    heavy: DataFrame | None = None,
+    heavy: list | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a lookup on a key that can hold a large share of them.
 
@@ -55,15 +56,11 @@ def join_in_parts(
     :func:`heavy_keys`) only those keys are dealt and copied.
     """
     part, parts = F.pmod(F.xxhash64(deal), F.lit(KEY_PARTS)).cast("int"), F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))
-    if heavy is None:
-        dealt = rows.withColumn("_part", part)
-        copies = lookup.withColumn("_copy", F.explode(parts))
-    else:
-        marked = F.broadcast(heavy)
-        dealt = rows.join(marked, F.col(key) == F.col("heavy"), "left")
-        dealt = dealt.withColumn("_part", F.when(F.col("heavy").isNull(), 0).otherwise(part)).drop("heavy")
-        copies = lookup.join(marked, F.col(lookup_key) == F.col("heavy"), "left")
-        copies = copies.withColumn("_copy", F.explode(F.when(F.col("heavy").isNull(), F.array(F.lit(0))).otherwise(parts))).drop("heavy")
+    if heavy is not None:
+        part = F.when(F.col(key).isin(heavy), part).otherwise(0)
+        parts = F.when(F.col(lookup_key).isin(heavy), parts).otherwise(F.array(F.lit(0)))
+    dealt = rows.withColumn("_part", part)
+    copies = lookup.withColumn("_copy", F.explode(parts))
     same = (F.col(key) == F.col(lookup_key)) & (F.col("_part") == F.col("_copy"))
     return dealt.join(copies, same, how).drop("_part", "_copy")
 

@@ -32,10 +32,13 @@ def _bad_predecessor(policy: Policy) -> Column:
     return F.coalesce(F.col("resolution_code").isin(*policy.bad_predecessor_resolutions), F.lit(False))
 
 
-def _dated(kind: int, days: Column) -> Column:
-    """An array of (kind, day) for an array of days; a NULL array is empty."""
-    pairs = F.transform(days, lambda day: F.struct(F.lit(kind).alias("kind"), day.alias("day")))
-    return F.coalesce(pairs, F.expr("cast(array() as array<struct<kind:int,day:date>>)"))
+def _days(rows: DataFrame, columns: list, spans: list[tuple[int, Column, Column]]) -> DataFrame:
+    """``columns`` of each row with every ``day`` of the closed spans (kind, first
+    day, last day). A span without both days or with none between them has no rows."""
+    listed = F.array(*[F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b")) for kind, a, b in spans])
+    names = rows.select(*columns).columns
+    found = rows.select(*columns, F.inline(listed)).where("a <= b")
+    return found.select(*names, "kind", F.explode(F.sequence("a", "b")).alias("day"))
 
 
 def history_day_stats(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -48,17 +51,13 @@ def history_day_stats(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     * ``pred_min``: smallest id of a rejected or reduced leave whose approved
       period ends ``predecessor_gap_days`` before the day.
     """
-    period = valid_period(F.col("approved_from"), F.col("approved_to"))
+    first, last = F.col("approved_from"), F.col("approved_to")
     blocks, bad = _blocks_overlap(policy), _bad_predecessor(policy)
+    after = F.when(bad, F.date_add(last, policy.predecessor_gap_days))
     # A leave offers its days (kind 0), its endpoints (1) and the day after it (2).
-    offers = [
-        _dated(0, F.when(blocks & period, F.sequence("approved_from", "approved_to"))),
-        _dated(1, F.when(blocks, F.array("approved_from", "approved_to"))),
-        _dated(2, F.when(bad, F.array(F.date_add("approved_to", policy.predecessor_gap_days)))),
-    ]
-    rows = history.select(
-        "member_id", F.unix_date("issued_on").alias("o"), F.col("leave_id").alias("id"), F.inline(F.concat(*offers))
-    ).where("day IS NOT NULL")
+    offers = [(0, F.when(blocks, first), last), (1, F.when(blocks, first), first), (1, F.when(blocks, last), last), (2, after, after)]
+    columns = ["member_id", F.unix_date("issued_on").alias("o"), F.col("leave_id").alias("id")]
+    rows = _days(history.where(blocks | bad), columns, offers)
     kind = F.col("kind")
     cov_lo, cov_hi = earliest_stats(F.col("o"), F.col("id"), kind == 0)
     pt_lo, pt_hi = earliest_stats(F.col("o"), F.col("id"), kind == 1)
@@ -83,18 +82,15 @@ def leave_flags(probe: DataFrame, history: DataFrame, policy: Policy = DEFAULT_P
     endpoint in its period (closed ranges; a NULL never matches).
     """
     stats = history_day_stats(history, policy)
+    first, last, start = F.col("approved_from"), F.col("approved_to"), F.col("start_on")
     # kind: 0 = my endpoint (look for covering periods), 1 = a day of my
-    # period (look for endpoints), 2 = my start (look for predecessors),
+    # period (look for endpoints), 2 = my start (look for predecessors).
+    looks = [(0, first, first), (0, last, last), (1, first, last), (2, start, start)]
+    probes = _days(probe, ["leave_id", "member_id", F.unix_date("issued_on").alias("o")], looks)
     # 3 = no day (keeps leaves that probe nothing).
-    period = valid_period(F.col("approved_from"), F.col("approved_to"))
-    looks = [
-        _dated(0, F.array("approved_from", "approved_to")),
-        _dated(1, F.when(period, F.sequence("approved_from", "approved_to"))),
-        _dated(2, F.array("start_on")),
-        _dated(3, F.array(F.lit(None).cast("date"))),
-    ]
-    probes = probe.select("leave_id", "member_id", F.unix_date("issued_on").alias("o"), F.inline(F.concat(*looks)))
-    probes = probes.where("day IS NOT NULL OR kind = 3")
+    dateless = probe.where(first.isNull() & last.isNull() & start.isNull())
+    none = [F.lit(3).alias("kind"), F.lit(None).cast("date").alias("day")]
+    probes = probes.unionByName(dateless.select("leave_id", "member_id", F.unix_date("issued_on").alias("o"), *none))
     # The stats side has one row per (member, day), so a member with many
     # leaves is spread over its days.
     joined = probes.join(stats, ["member_id", "day"], "left")

@@ -217,21 +217,21 @@ def report_candidates(t: Tables, policy: Policy, received_since: dt.date | None)
     return pq.join(leaves, pq["q_first_leave_id"] == leaves["l_leave_id"], "inner")
 
 
-def screened_requests(t: Tables, policy: Policy, received_since: dt.date | None) -> DataFrame:
+def screened_requests(t: Tables, policy: Policy, received_since: dt.date | None) -> tuple[DataFrame, DataFrame]:
     """Prediction-request-leave rows passing every rule except R04 and R10,
     with the reason join's multiplicity applied.
 
     The candidates are worked out once and stored. The contracts and the leave
-    history are then searched for their leaves only."""
+    history are then searched for their leaves only. Returns the rows and the candidates."""
     rows = checkpointed(report_candidates(t, policy, received_since))
     own = ["leave_id", "member_id", "issued_on", "start_on", "approved_from", "approved_to"]
     probe = rows.select(*[F.col(f"l_{c}").alias(c) for c in own]).distinct()
     probe = within_interval(probe, t["contracts"], "member_id", "issued_on", "valid_from", "valid_to")
     flags = leave_flags(probe, _history_in_reach(rows, t["leaves"]), policy)
     clean = flags.where(F.col("no_bad_predecessor") & F.col("no_overlap")).select(F.col("leave_id").alias("ok_id"))
-    rows = keep_matching(rows, clean, F.col("l_leave_id") == F.col("ok_id"))
+    kept = keep_matching(rows, clean, F.col("l_leave_id") == F.col("ok_id"))
     reasons = t["reasons"].select(F.col("reason_code").alias("r_code"))
-    return checkpointed(rows.join(bounded_broadcast(reasons), F.col("l_reason_code") == F.col("r_code"), "left").drop("r_code"))
+    return kept.join(bounded_broadcast(reasons), F.col("l_reason_code") == F.col("r_code"), "left").drop("r_code"), rows
 
 
 def _history_in_reach(rows: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -250,16 +250,17 @@ def _history_in_reach(rows: DataFrame, leaves: DataFrame) -> DataFrame:
     return keep_matching(leaves.where(touches), members, F.col("member_id") == F.col("_member"))
 
 
-def _tenured(rows: DataFrame, t: Tables, passes: Column | None = None) -> DataFrame:
-    """Each of ``rows`` (stored) with every contract and beneficiary of its
-    member; ``passes`` may drop combinations beforehand."""
-    members = rows.select(F.col("q_member_id").alias("_member"))
+def _tenured(rows: DataFrame, candidates: DataFrame, t: Tables, passes: Column | None = None) -> DataFrame:
+    """Each of ``rows`` with every contract and beneficiary of its member;
+    ``passes`` may drop combinations beforehand. ``candidates`` are stored rows
+    with all the members in play."""
+    members = candidates.select(F.col("q_member_id").alias("_member"))
     asked = {
         name: keep_matching(t[name], members, F.col("member_id") == F.col("_member")) for name in ("contracts", "beneficiaries")
     }
     pairs = member_pairs(asked)
     pairs = pairs if passes is None else pairs.where(passes)
-    heavy = checkpointed(heavy_keys(rows, "q_member_id"))
+    heavy = heavy_keys(candidates, "q_member_id")
     return join_in_parts(rows, pairs, "q_member_id", "m_member_id", deal="q_request_no", heavy=heavy)
 
 
@@ -274,9 +275,9 @@ def eligibility_report(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLIC
     (member_id, folio, operator_name, first_leave_id, folio_prefix,
     final_signal). Repeated candidate rows stay repeated."""
     cutoff_day = _cutoff_date(as_of, policy)
-    base = screened_requests(t, policy, received_since=cutoff_day)
+    rows, candidates = screened_requests(t, policy, received_since=cutoff_day)
     passes = tenure_passes(F.col("m_credited_months"), F.col("m_valid_from"), as_date_literal(as_of), policy)
-    return project_report(_tenured(base, t, passes), policy)
+    return project_report(_tenured(rows, candidates, t, passes), policy)
 
 
 def _cutoff_date(as_of: dt.date, policy: Policy) -> dt.date:
@@ -295,7 +296,7 @@ def reports_for_dates(t: Tables, from_date: dt.date, to_date: dt.date, policy: P
     if to_date < from_date:
         raise ValueError("to_date precedes from_date")
     earliest = from_date - dt.timedelta(days=max(policy.monday_lookback_days, policy.other_lookback_days))
-    base = screened_requests(t, policy, received_since=earliest)
+    base, candidates = screened_requests(t, policy, received_since=earliest)
     reach = max(policy.monday_lookback_days, policy.other_lookback_days)
     last = F.least(F.lit(to_date), F.date_add(received_on(), reach))
     dated = base.where(last >= F.lit(from_date)).withColumn(
@@ -304,7 +305,7 @@ def reports_for_dates(t: Tables, from_date: dt.date, to_date: dt.date, policy: P
     dated = dated.where(
         received_on() >= lookback_cutoff(F.col("as_of"), policy.monday_lookback_days, policy.other_lookback_days)
     )
-    rows = _tenured(dated, t).where(
+    rows = _tenured(dated, candidates, t).where(
         tenure_passes(F.col("m_credited_months"), F.col("m_valid_from"), F.col("as_of"), policy)
     )
     return rows.select(F.col("as_of"), *_report_cols(policy))
