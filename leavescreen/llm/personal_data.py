@@ -18,7 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,42 +105,53 @@ def _stretches(text: str) -> list[tuple[int, int]]:
     return [(b, e) for b, e in out]
 
 
-def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows around signs with their tags. A long number counts as a card's
-    whatever its check digit, which no tagger can see."""
-    for batch in batches:
-        texts, tags = [], []
-        for text in batch.column("text").to_pylist():
-            if not text or not _SIGN.search(text):
-                continue
-            marked = np.zeros(len(text), np.uint8)
-            for kind, begin, end in [*_numbers(text, checked=False), *_emails(text)]:
-                marked[begin:end] = KINDS.index(kind) + 1
-            for begin, end in _stretches(text):
-                for at in range(begin, end, WINDOW):
-                    at = max(min(at, len(text) - WINDOW), 0)
-                    texts.append(text[at : at + WINDOW].ljust(WINDOW))
-                    tags.append(marked[at : at + WINDOW].tobytes().ljust(WINDOW, b"\0"))
-        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(tags, pa.binary())], names=["text", "tags"])
+def _training_windows(text: str) -> Iterator[tuple[int, str]]:
+    """Start and characters of the windows around signs."""
+    for begin, end in _stretches(text):
+        for at in range(begin, end, WINDOW):
+            at = max(min(at, len(text) - WINDOW), 0)
+            yield at, text[at : at + WINDOW].ljust(WINDOW)
+
+
+def _marks(text: str) -> np.ndarray:
+    """The tag of each character. A long number counts as a card's whatever its
+    check digit, which no tagger can see."""
+    marked = np.zeros(len(text), np.uint8)
+    for kind, begin, end in [*_numbers(text, checked=False), *_emails(text)]:
+        marked[begin:end] = KINDS.index(kind) + 1
+    return marked
+
+
+def _place(window: str) -> int:
+    """A hash that puts windows in an order of no meaning."""
+    return int.from_bytes(xxhash.xxh64_digest(window.encode(), 42), "big", signed=True)
 
 
 def _least_windows(most: int):
-    """The ``most`` distinct windows of a task that come first in order, so that
-    copies take no other window's place and few rows leave the task."""
+    """The ``most`` distinct windows of a task that come first in order, with
+    their tags, so that copies take no other window's place and few rows leave
+    the task.
+
+    Cutting and drawing are one step, since each step in Python takes a worker
+    process of its own for every running task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least: dict[tuple[int, str], bytes] = {}
         last = 2**63 - 1
         for batch in batches:
-            near = batch.filter(pc.less_equal(batch.column("order"), last))
-            for order, text, tags in zip(*(near.column(c).to_pylist() for c in ("order", "text", "tags")), strict=True):
-                least[order, text] = min(tags, least.get((order, text), tags))
-            if len(least) > most:
-                least = dict(sorted(least.items())[:most])
-                last = max(least)[0]
-        keys = list(least)
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                drawn = [(place, at, w) for at, w in _training_windows(text) if (place := _place(w)) <= last]
+                marked = _marks(text) if drawn else None
+                for place, at, window in drawn:
+                    tags = marked[at : at + WINDOW].tobytes().ljust(WINDOW, b"\0")
+                    least[place, window] = min(tags, least.get((place, window), tags))
+                if len(least) > 2 * most:
+                    least = dict(sorted(least.items())[:most])
+                    last = max(least)[0]
+        keys = sorted(least)[:most]
         columns = [pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.string())]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(list(least.values()), pa.binary())], names=["order", "text", "tags"])
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([least[k] for k in keys], pa.binary())], names=["order", "text", "tags"])
 
     return run
 
@@ -148,9 +159,7 @@ def _least_windows(most: int):
 def train_tagger(documents: DataFrame, windows: int = TRAINING_WINDOWS) -> SpanTagger | None:
     """Fit a tagger on up to ``windows`` distinct windows of the corpus, or
     return None when it has no digit and no @."""
-    rows = documents.select("text").mapInArrow(_training_rows, "text string, tags binary")
-    ordered = rows.select(F.xxhash64("text").alias("order"), "text", "tags")
-    least = ordered.mapInArrow(_least_windows(windows), "order long, text string, tags binary")
+    least = documents.select("text").mapInArrow(_least_windows(windows), "order long, text string, tags binary")
     distinct = least.groupBy("order", "text").agg(F.min("tags").alias("tags"))
     sample = distinct.orderBy("order", "text").limit(windows).orderBy("text").collect()
     if not sample:
