@@ -1,10 +1,13 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
-A code is cut into segments, each with an index of its own. A code at distance
-``d`` differs by at most ``d / segments`` bits in some segment. So a search looks
-up the query's segments, then all values one bit away, then two, and so on. It
-ends when the k-th distance found so far is one up to which everything must have
-been seen.
+A code is cut into segments, each with an index of its own over all codes. A code
+at distance ``d`` differs by at most ``d / segments`` bits in some segment. So a
+search looks up the query's segments, then all values one bit away, then two, and
+so on. A query is done when it has found as many codes as it needs within the
+distance up to which everything must have been seen.
+
+An index is divided by the first bits of the segment, and a query goes only to
+those parts that its radius reaches. More codes make more parts, not larger ones.
 """
 
 from __future__ import annotations
@@ -15,15 +18,16 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leavescreen.llm.storage import checkpointed
+
 SEGMENT_BITS = 16
-# Queries and codes are searched block against block.
-QUERY_BLOCK = 4096
-CODE_BLOCK = 8192
-PROBES_AT_ONCE = 2_000_000
+# Codes in one part of an index.
+PART_CODES = 8192
+# Lookups or codes that a task compares at once.
+PROBES_AT_ONCE = 500_000
 MOST_TASKS = 20_000
 
 
@@ -43,117 +47,188 @@ def sign_codes(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 @cache
-def _flips(bits: int) -> np.ndarray:
-    """All segment values with so many bits set."""
-    return np.array([sum(1 << b for b in c) for c in combinations(range(SEGMENT_BITS), bits)], np.uint16)
-
-
-def _segments(codes: pa.Array, width: int) -> np.ndarray:
-    """Codes as rows of segment values, filled up with zero bits."""
-    joined = b"".join(c.ljust(width, b"\0") for c in codes.to_pylist())
-    return np.frombuffer(joined, np.uint16).reshape(len(codes), -1)
-
-
-class SegmentIndex:
-    """An index of codes for each of their segments."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self._orders = [np.argsort(column, kind="stable") for column in codes.T]
-        values = np.arange(2**SEGMENT_BITS + 1)
-        self._begins = [np.searchsorted(c[o], values) for c, o in zip(codes.T, self._orders, strict=True)]
-
-    def _probe(self, queries: np.ndarray, rows: np.ndarray, segment: int, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Codes that differ from a query by ``radius`` bits in a segment and
-        haven't been seen at a smaller radius or in an earlier segment."""
-        begins, order = self._begins[segment], self._orders[segment]
-        values = queries[rows, segment][:, None] ^ _flips(radius)[None, :]
-        first, count = begins[values].ravel(), (begins[values.astype(np.int64) + 1] - begins[values]).ravel()
-        total = int(count.sum())
-        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(total)
-        found, of = order[at], np.repeat(np.repeat(rows, values.shape[1]), count)
-        apart = np.bitwise_count(self.codes[found] ^ queries[of])
-        new = (apart[:, :segment] > radius).all(1) & (apart[:, segment:] >= radius).all(1)
+def _flips(bits: int, flipped: int) -> np.ndarray:
+    """All values of so many bits with so many of them set."""
+    return np.array([sum(1 << b for b in c) for c in combinations(range(bits), flipped)], np.uint16)
+
+
+def _segments(codes: pa.Array) -> np.ndarray:
+    """Codes of one length as rows of segment values."""
+    return np.frombuffer(b"".join(codes.to_pylist()), ">u2").astype(np.uint16).reshape(len(codes), -1)
+
+
+class SegmentPart:
+    """Codes whose values in one segment share the first bits, found by the other ``bits``."""
+
+    def __init__(self, rows: pa.Table, segment: int, bits: int):
+        self.rows, self.segment, self.bits = rows, segment, bits
+        self._codes = _segments(rows.column("code").combine_chunks())
+        self._first_ids = rows.column("first_id").to_numpy()
+        last = self._codes[:, segment] & (2**bits - 1)
+        self._order = np.argsort(last, kind="stable")
+        self._begins = np.searchsorted(last[self._order], np.arange(2**bits + 1))
+        self._longest = int(np.diff(self._begins).max())
+
+    def _probe(self, queries: np.ndarray, flipped: int, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, code, distance) of codes that differ from a query by ``radius``
+        bits in this segment, ``flipped`` of them among the last ones, and that no
+        smaller radius and no earlier segment has found."""
+        last = queries[:, self.segment] & (2**self.bits - 1)
+        values = (last[:, None] ^ _flips(self.bits, flipped)[None, :]).astype(np.int64)
+        first = self._begins[values].ravel()
+        count = self._begins[values + 1].ravel() - first
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        found, of = self._order[at], np.repeat(np.repeat(np.arange(len(queries)), values.shape[1]), count)
+        apart = np.bitwise_count(self._codes[found] ^ queries[of])
+        new = (apart[:, : self.segment] > radius).all(1) & (apart[:, self.segment :] >= radius).all(1)
         return of[new], found[new], apart[new].sum(1, dtype=np.int64)
 
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, code, distance) of all codes up to the k-th distance of each query."""
-        segments = queries.shape[1]
-        seen = np.zeros((len(queries), segments * SEGMENT_BITS + 1), np.int64)
-        open_rows = np.arange(len(queries))
-        out = [(np.zeros(0, np.int64),) * 3]
-        for radius in range(SEGMENT_BITS + 1):
-            for segment in range(segments):
-                step = max(PROBES_AT_ONCE // len(_flips(radius)), 1)
-                for i in range(0, len(open_rows), step):
-                    of, found, apart = self._probe(queries, open_rows[i : i + step], segment, radius)
-                    np.add.at(seen, (of, apart), 1)
-                    out.append((of, found, apart))
-                covered = segments * radius + segment
-                open_rows = open_rows[seen[open_rows, : covered + 1].sum(1) < min(k, len(self.codes))]
-                if not len(open_rows):
-                    of, found, apart = (np.concatenate(x) for x in zip(*out, strict=True))
-                    enough = (np.cumsum(seen, 1) >= k).argmax(1)
-                    enough[seen.sum(1) < k] = seen.shape[1]
-                    near = apart <= enough[of]
-                    return of[near], found[near], apart[near]
-        raise AssertionError("every code is within reach of the largest radius")
-
-
-_FOUND = "query_id long, neighbour_id long, distance int"
-
-
-def _search_block(k: int):
-    def run(block: pa.Table) -> pa.Table:
-        asked = block.filter(block.column("asks"))
-        codes = block.filter(pc.invert(block.column("asks")))
-        if not asked.num_rows or not codes.num_rows:
-            return pa.table({c: pa.array([], t) for c, t in zip(("query_id", "neighbour_id", "distance"), (pa.int64(), pa.int64(), pa.int32()), strict=True)})
-        width = max(pc.max(pc.binary_length(block.column("code"))).as_py(), 2)
-        width += width % 2
-        index = SegmentIndex(_segments(codes.column("code"), width))
-        # One more, as a query may find itself.
-        of, found, apart = index.nearest(_segments(asked.column("code"), width), k + 1)
-        query, neighbour = asked.column("id").to_numpy()[of], codes.column("id").to_numpy()[found]
-        order = np.lexsort((neighbour, apart, query))
-        order = order[query[order] != neighbour[order]]
-        query = query[order]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        order, query = order[place < k], query[place < k]
-        return pa.table({"query_id": query, "neighbour_id": neighbour[order], "distance": apart[order].astype(np.int32)})
+    def search(self, asked: pa.RecordBatch, radius: int, k: int) -> Iterator[pa.RecordBatch]:
+        """The ``k`` nearest codes of this part that the radius adds for each query."""
+        queries, flipped, limits = (
+            _segments(asked.column("code")), asked.column("flipped").to_numpy(), asked.column("farthest").to_numpy()
+        )
+        for few in np.unique(flipped):
+            rows, lookups = np.flatnonzero(flipped == few), len(_flips(self.bits, int(few)))
+            step = max(PROBES_AT_ONCE // max(lookups, min(lookups * self._longest, len(self._codes))), 1)
+            for i in range(0, len(rows), step):
+                own = rows[i : i + step]
+                of, found, apart = self._probe(queries[own], int(few), radius)
+                near = apart <= limits[own][of]
+                of, found, apart = of[near], found[near], apart[near]
+                order = np.lexsort((self._first_ids[found], apart, of))
+                of = of[order]
+                best = order[np.arange(len(of)) - np.searchsorted(of, of) < k]
+                of = of[np.arange(len(of)) - np.searchsorted(of, of) < k]
+                codes = self.rows.take(pa.array(found[best]))
+                columns = [asked.column("code").take(pa.array(own[of])), *(codes.column(c).combine_chunks() for c in ("code", "first_id", "ids"))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(apart[best], pa.int32())], names=["query", "code", "first_id", "ids", "distance"])
+
+
+_FOUND = "query binary, code binary, first_id long, ids int, distance int"
+
+
+def _search_parts(radius: int, bits: int, k: int):
+    """Search sorted rows, in which the codes of each part come before its queries.
+    A task holds one part and one batch of queries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, part = None, [], None
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("segment", "bucket", "part", "asks")], 1)
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+            for begin, end in zip([0, *cuts], [*cuts, len(keys)], strict=True):
+                if begin == end:
+                    continue
+                piece, key = batch.slice(begin, end - begin), tuple(keys[begin, :3])
+                if key != current:
+                    current, held, part = key, [], None
+                if not keys[begin, 3]:
+                    held.append(piece)
+                    continue
+                if part is None:
+                    part, held = SegmentPart(pa.Table.from_batches(held), int(key[0]), bits), []
+                yield from part.search(piece, radius, k)
 
     return run
 
 
+def _in_segments(codes: DataFrame, segments: int, first_bits: int) -> DataFrame:
+    """A row for each segment of a code, with the first bits of its value as ``bucket``."""
+    rows = codes.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(segments - 1))))
+    value = F.conv(F.hex(F.expr("substring(code, 2 * segment + 1, 2)")), 16, 10).cast("int")
+    return rows.withColumn("bucket", F.shiftright(value, SEGMENT_BITS - first_bits))
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    best = Window.partitionBy("query").orderBy("distance", "first_id")
+    return found.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= k).drop("_place")
+
+
+def _search(codes: DataFrame, queries: DataFrame, segments: int, k: int) -> DataFrame:
+    """The ``k`` nearest of the distinct ``codes`` (``code``, ``first_id``, ``ids``)
+    for each of the distinct ``queries`` (``code``), one radius after another."""
+    totals = codes.agg(F.count("*"), F.sum("ids")).first()
+    first_bits = min(max(totals[0] // PART_CODES, 0).bit_length(), SEGMENT_BITS)
+    last_bits, needed = SEGMENT_BITS - first_bits, min(k, totals[1])
+    index = _in_segments(codes, segments, first_bits)
+    sizes = checkpointed(
+        index.groupBy("segment", "bucket").agg(F.ceil(F.count("*") / PART_CODES).cast("int").alias("parts"))
+    )
+    tasks = min(sizes.agg(F.sum("parts")).first()[0], MOST_TASKS)
+    # Most buckets have one part. Where a bucket has more, its codes are dealt out, and queries go to each part.
+    index = checkpointed(
+        index.join(sizes, ["segment", "bucket"]).withColumn("part", F.expr("cast(pmod(xxhash64(code), parts) as int)"))
+        .select("segment", "bucket", "part", F.lit(False).alias("asks"), "code", "first_id", "ids", F.lit(0).alias("flipped"), F.lit(0).alias("farthest"))
+    )
+    waiting = queries.withColumn("farthest", F.lit(segments * SEGMENT_BITS))
+    best = None
+    for radius in range(SEGMENT_BITS + 1):
+        reached = [v for v in range(2**first_bits) if 0 <= radius - v.bit_count() <= last_bits]
+        if not reached:
+            continue
+        asked = _in_segments(waiting, segments, first_bits).withColumn("_flip", F.explode(F.lit(np.array(reached, np.int32))))
+        asked = asked.withColumn("bucket", F.col("bucket").bitwiseXOR(F.col("_flip"))).join(sizes, ["segment", "bucket"])
+        asked = asked.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).select(
+            "segment", "bucket", "part", F.lit(True).alias("asks"), "code", F.lit(0).cast("long").alias("first_id"),
+            F.lit(0).alias("ids"), (F.lit(radius) - F.bit_count("_flip")).alias("flipped"), "farthest",
+        )
+        place = ["segment", "bucket", "part"]
+        rows = index.unionByName(asked).repartition(tasks, *place).sortWithinPartitions(*place, "asks")
+        found = rows.mapInArrow(_search_parts(radius, last_bits, k), _FOUND)
+        best = checkpointed(_nearest(found if best is None else best.unionByName(found), k))
+        # All codes up to this distance have been seen: the others differ by more than the radius in every segment.
+        covered = F.col("distance") < segments * (radius + 1)
+        state = best.groupBy(F.col("query").alias("code")).agg(
+            F.sum(F.when(covered, F.col("ids")).otherwise(0)).alias("within"), F.count("*").alias("n"), F.max("distance").alias("last")
+        )
+        waiting = waiting.select("code").join(state, "code", "left").where(F.coalesce("within", F.lit(0)) < needed)
+        farthest = F.when(F.col("n") >= k, F.col("last")).otherwise(segments * SEGMENT_BITS)
+        waiting = checkpointed(waiting.select("code", farthest.alias("farthest")))
+        if waiting.isEmpty():
+            break
+    return best
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` codes with the smallest Hamming distance to each query.
 
     Both tables have ``id`` and ``code`` (binary). Returns ``query_id``,
     ``rank`` (from 1), ``neighbour_id`` and ``distance``; ties go to the smaller
     id. A query is not its own neighbour. With fewer than ``k`` others, all are
-    returned. Rows that repeat an id and its code count once. Empty tables give
-    an empty result.
-    """
-    codes, queries = codes.distinct(), queries.distinct()
-    # Blocks keep their size as the tables grow; there are only more of them.
-    code_blocks = -(-codes.count() // CODE_BLOCK) or 1
-    query_blocks = -(-queries.count() // QUERY_BLOCK) or 1
+    returned. Repeated rows count once; of several codes with one id, the smallest
+    counts. Shorter codes are filled up with zero bits. Empty tables give an empty
+    result.
 
-    def dealt(rows: DataFrame, own: int, others: int, asks: bool) -> DataFrame:
-        block = F.expr(f"cast(pmod(xxhash64(id), {own}) as int)").alias("own")
-        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias("other")
-        rows = rows.select("id", "code", F.lit(asks).alias("asks"), block, every)
-        return rows.withColumnsRenamed({"own": "i", "other": "j"} if asks else {"own": "j", "other": "i"})
-
-    pairs = dealt(queries, query_blocks, code_blocks, True).unionByName(dealt(codes, code_blocks, query_blocks, False))
-    # A partition for each pair of blocks: they are small, but long to search.
-    pairs = pairs.repartition(min(code_blocks * query_blocks, MOST_TASKS), "i", "j")
-    found = pairs.groupBy("i", "j").applyInArrow(_search_block(k), _FOUND)
-    best = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    Equal codes are searched once, however many rows share them.
+    """
+    width = max(codes.select("code").union(queries.select("code")).agg(F.max(F.length("code"))).first()[0] or 0, 2)
+    width += width % 2
+    filled = F.expr(f"rpad(code, {width}, x'00')").alias("code")
+    codes, queries = (checkpointed(t.groupBy("id").agg(F.min("code").alias("code")).select("id", filled)) for t in (codes, queries))
+    # A query may find itself, so one more is needed. No code needs more of its ids than that.
+    most = k + 1
+    first = Window.partitionBy("code").orderBy("id")
+    ids = checkpointed(codes.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= most).drop("_place"))
+    distinct = checkpointed(ids.groupBy("code").agg(F.min("id").alias("first_id"), F.count("*").cast("int").alias("ids")))
+    if distinct.isEmpty() or queries.isEmpty():
+        return queries.sparkSession.createDataFrame([], "query_id long, rank int, neighbour_id long, distance int")
+    best = _search(distinct, queries.select("code").distinct(), width * 8 // SEGMENT_BITS, most)
+    near = best.select("query", "code", "distance").join(ids, "code")
+    nearer = Window.partitionBy("query").orderBy("distance", "id")
+    near = near.withColumn("_place", F.row_number().over(nearer)).where(F.col("_place") <= most)
+    found = F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("found")
+    # Stored, so that the queries that share one code can be split between tasks.
+    answers = checkpointed(near.groupBy("query").agg(found))
+    others = F.slice(F.filter("found", lambda x: x["id"] != F.col("query_id")), 1, k)
+    rows = queries.withColumnRenamed("id", "query_id").join(answers, F.col("code") == F.col("query"))
+    rows = rows.select("query_id", F.posexplode(others).alias("_at", "_of"))
+    return rows.select(
+        "query_id", (F.col("_at") + 1).alias("rank"), F.col("_of.id").alias("neighbour_id"), F.col("_of.distance").alias("distance")
+    )
 
 
 def similar_embeddings(embeddings: DataFrame, k: int = 10) -> DataFrame:
     """Neighbours of every vector whose id is divisible by 20, among all vectors."""
-    codes = sign_codes(embeddings, "vec_id", "embedding")
+    codes = checkpointed(sign_codes(embeddings, "vec_id", "embedding"))
     return nearest_codes(codes, codes.where("id % 20 = 0"), k)
