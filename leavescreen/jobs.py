@@ -21,6 +21,7 @@ from leavescreen.plans import (
     report_runs,
     request_history,
     reviews,
+    rings,
     screening,
 )
 from leavescreen.plans.statements import PRESCRIBERS_BY_EMPLOYER
@@ -472,5 +473,13 @@ def prescriber_case_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.prescriber_case_mix(_t(spark, tables_dir, "predictions", "requests", "leaves"))
 
 
+def model_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outcomes.model_monitoring(_t(spark, tables_dir, "predictions", "requests", "leaves"))
+
+
+def prescriber_employer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rings.prescriber_employer_rings(_t(spark, tables_dir, "predictions", "requests", "leaves"))
+
+
 def orphan_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return id_repair.orphan_id_repair(_t(spark, tables_dir, *id_repair.KNOWING, *id_repair.ASKING))

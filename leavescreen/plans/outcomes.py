@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavescreen.functions.columns import text_key
+from leavescreen.operators.joins import bounded_broadcast
 from leavescreen.policy import DEFAULT_POLICY, Policy
+from leavescreen.sources.checkpoints import checkpointed
 
 Tables = dict[str, DataFrame]
 
-# Scores are added up within so many pieces, and then from piece to piece.
+# The pieces into which the range of scores is cut for running totals.
 SCORE_PIECES = 4096
 
 
@@ -34,38 +36,40 @@ def _number_of(rows: Column) -> Column:
     return F.sum(rows.cast("bigint"))
 
 
+def _running_totals(scores: DataFrame, score: str, totals: dict[str, str], by: tuple[str, ...] = ()) -> DataFrame:
+    """Add up each column of ``totals`` over all rows with a score up to the row's own.
+
+    ``scores`` has one row for each score (and value of ``by``). They are added up
+    within pieces of the range of scores, and then from piece to piece. So no task
+    sorts all scores.
+    """
+    # Scores lie between 0 and 1. Others would only make the first or last piece larger.
+    place = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)) * SCORE_PIECES)
+    scores = scores.withColumn("_piece", place)
+    before = Window.partitionBy(*by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = scores.groupBy(*by, "_piece").agg(*[F.sum(c).alias(c) for c in totals])
+    pieces = pieces.select(*by, "_piece", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_before") for c in totals])
+    up_to = Window.partitionBy(*by, "_piece").orderBy(score)
+    sums = {name: F.col(f"_{c}_before") + F.sum(c).over(up_to) for c, name in totals.items()}
+    return scores.join(bounded_broadcast(pieces), [*by, "_piece"]).withColumns(sums).drop("_piece", *[f"_{c}_before" for c in totals])
+
+
 def score_threshold_curve(t: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """For every cut-off of the model's score, how many resolved leaves would be
     green, and how many of those went badly.
 
     Each leave counts once, with its latest score (the highest of that day). The
-    running totals are taken within pieces of the range of scores, and the
-    pieces' own totals are added. So no task sorts all scores.
+    totals need no task that sorts all scores.
     """
     scored = t["predictions"].where("score IS NOT NULL AND NOT isnan(score)")
     rows = resolved_predictions(scored.select("request_no", "member_id", "predicted_on", "score"), t, policy)
     leaves = rows.groupBy("leave_id", "bad").agg(F.max(F.struct("predicted_on", "score")).alias("latest"))
     scores = leaves.groupBy(F.col("latest.score").alias("threshold")).agg(F.count("*").alias("n"), _number_of(F.col("bad")).alias("n_bad"))
-    # Scores lie between 0 and 1. Others would only make the first or last piece larger.
-    place = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), "threshold")) * SCORE_PIECES)
-    scores = scores.withColumn("piece", place)
-    before = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = scores.groupBy("piece").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")).select(
-        "piece",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
-        F.coalesce(F.sum("n_bad").over(before), F.lit(0)).alias("bad_before"),
-        F.sum("n").over(Window.partitionBy(F.lit(0))).alias("total"),
-    )
-    up_to = Window.partitionBy("piece").orderBy("threshold")
-    curve = scores.join(F.broadcast(pieces), "piece").select(
-        "threshold",
-        (F.col("n_before") + F.sum("n").over(up_to)).alias("green"),
-        (F.col("bad_before") + F.sum("n_bad").over(up_to)).alias("bad_green"),
-        "total",
-    )
+    total = scores.agg(F.sum("n")).scalar()
+    curve = _running_totals(scores, "threshold", {"n": "green", "n_bad": "bad_green"})
     return curve.select(
         "threshold", "green", "bad_green",
-        (F.col("green") / F.col("total")).alias("green_share"), (F.col("bad_green") / F.col("green")).alias("bad_share"),
+        (F.col("green") / total).alias("green_share"), (F.col("bad_green") / F.col("green")).alias("bad_share"),
     )
 
 
@@ -86,3 +90,48 @@ def prescriber_case_mix(t: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame
         F.sum("n").alias("cases"), F.sum("n_bad").alias("bad"), F.sum(F.col("n") * F.col("rate")).alias("expected")
     )
     return found.withColumn("ratio", F.when(F.col("expected") != 0, F.col("bad") / F.col("expected")))
+
+
+def model_monitoring(t: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per month, how far the model's scores have moved since the month before, and
+    how well they tell leaves that went badly from others.
+
+    ``drift`` is the largest distance between the two months' distributions
+    (Kolmogorov-Smirnov). ``auc`` is the chance that a bad leave was scored higher
+    than another one. A request counts once a month, with its latest score. Both
+    figures come from running totals over the distinct scores of a month.
+    """
+    scored = t["predictions"].where("score IS NOT NULL AND NOT isnan(score) AND predicted_on IS NOT NULL")
+    month = F.trunc("predicted_on", "month").alias("month")
+    latest = scored.groupBy(month, "request_no", "member_id").agg(F.max(F.struct("predicted_on", "score")).alias("latest"))
+    latest = checkpointed(latest.select("month", "request_no", "member_id", F.col("latest.score").alias("score")))
+    in_time = Window.orderBy("month")
+    months = latest.groupBy("month").agg(F.count("*").alias("scored")).select(
+        "month", "scored", F.lag("scored").over(in_time).alias("scored_before"), F.lead("month").over(in_time).alias("next")
+    )
+    months = checkpointed(months)
+
+    counts = latest.groupBy("month", "score").agg(F.count("*").alias("now"))
+    request = F.struct("request_no", "member_id").alias("request")
+    cases = resolved_predictions(latest.select("request_no", "member_id", "month", "score", request), t, policy)
+    cases = cases.select("month", "score", "request", "leave_id", "bad").distinct()
+    cases = cases.groupBy("month", "score").agg(_number_of(F.col("bad")).alias("bad"), _number_of(~F.col("bad")).alias("other"))
+    earlier = counts.join(F.broadcast(months.where("next IS NOT NULL").select("month", "next")), "month")
+    earlier = earlier.select(F.col("next").alias("month"), "score", F.col("now").alias("before"))
+    kinds = ["now", "before", "bad", "other"]
+    rows = counts.unionByName(earlier, True).unionByName(cases, True)
+    rows = rows.groupBy("month", "score").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in kinds])
+
+    sums = _running_totals(rows, "score", {"now": "now_up_to", "before": "before_up_to", "other": "other_up_to"}, by=("month",))
+    sums = sums.join(F.broadcast(months.drop("next")), "month")
+    apart = F.abs(F.col("now_up_to") / F.col("scored") - F.col("before_up_to") / F.col("scored_before"))
+    # Twice the pairs in which the bad leave scored higher, so that an equal score counts one.
+    won = F.sum(F.col("bad").cast("decimal(18, 0)") * (2 * F.col("other_up_to") - F.col("other")).cast("decimal(18, 0)"))
+    found = sums.groupBy("month", "scored").agg(
+        F.max(apart).alias("drift"), F.sum("bad").alias("bad"), F.sum("other").alias("other"), won.cast("double").alias("won")
+    )
+    pairs = F.col("bad").cast("double") * F.col("other")
+    return found.select(
+        "month", "scored", "drift", (F.col("bad") + F.col("other")).alias("cases"), "bad",
+        F.when(pairs > 0, F.col("won") / (2 * pairs)).alias("auc"),
+    )

@@ -270,14 +270,18 @@ def project_report(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return df.select(*_report_cols(policy))
 
 
+def passing_rows(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The candidate rows that pass all sixteen rules on run date ``as_of``, with the columns of their tables."""
+    rows, candidates = screened_requests(t, policy, received_since=_cutoff_date(as_of, policy))
+    passes = tenure_passes(F.col("m_credited_months"), F.col("m_valid_from"), as_date_literal(as_of), policy)
+    return _tenured(rows, candidates, t, passes)
+
+
 def eligibility_report(t: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Candidate rows passing all sixteen rules on run date ``as_of``, as
     (member_id, folio, operator_name, first_leave_id, folio_prefix,
     final_signal). Repeated candidate rows stay repeated."""
-    cutoff_day = _cutoff_date(as_of, policy)
-    rows, candidates = screened_requests(t, policy, received_since=cutoff_day)
-    passes = tenure_passes(F.col("m_credited_months"), F.col("m_valid_from"), as_date_literal(as_of), policy)
-    return project_report(_tenured(rows, candidates, t, passes), policy)
+    return project_report(passing_rows(t, as_of, policy), policy)
 
 
 def _cutoff_date(as_of: dt.date, policy: Policy) -> dt.date:

@@ -12,6 +12,8 @@ from tests.oracle import assert_same_bag, duck
 AS_OF = dt.date(2024, 1, 15)
 
 CHECKED = [
+    "model_monitoring",
+    "prescriber_employer_rings",
     "request_version_history",
     "score_threshold_curve",
     "prescriber_case_mix",
