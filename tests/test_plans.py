@@ -3,6 +3,8 @@ and pushes the reception window into the request scan."""
 
 import re
 
+import pytest
+
 from leavescreen import jobs
 from leavescreen.plans import screening
 from leavescreen.policy import DEFAULT_POLICY
@@ -70,3 +72,12 @@ def test_history_of_one_member_can_be_split_between_tasks(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan and not re.search(r"Aggregate\(keys=\[\w", plan)
+
+
+@pytest.mark.parametrize("name", ["rule_rejection_counts"])
+def test_audits_broadcast_no_scan_of_a_growing_table(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
+    # Above a shuffle, adaptive execution decides by the real size.
+    scanned = r"BroadcastExchange(?:(?!Exchange).)*?FileScan parquet \[(\w+)#"
+    first_columns = re.findall(scanned, plan, re.DOTALL)
+    assert "diagnosis_code" in first_columns and set(first_columns) <= {"reason_code", "diagnosis_code"}
