@@ -74,7 +74,7 @@ def test_history_of_one_member_can_be_split_between_tasks(spark, data_dir):
     assert "SortMergeJoin" in plan and not re.search(r"Aggregate\(keys=\[\w", plan)
 
 
-@pytest.mark.parametrize("name", ["rule_rejection_counts", "member_rule_history"])
+@pytest.mark.parametrize("name", ["rule_rejection_counts", "screening_backtest", "member_rule_history"])
 def test_audits_broadcast_no_scan_of_a_growing_table(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
     # Above a shuffle, adaptive execution decides by the real size.
