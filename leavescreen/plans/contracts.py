@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavescreen.functions.columns import as_date_literal, month_boundaries
 from leavescreen.operators.intervals import FAR_FUTURE, gaps_between, merge_periods
+from leavescreen.operators.joins import heavy_keys, join_in_parts
 from leavescreen.plans.screening import tenure_months
 from leavescreen.policy import DEFAULT_POLICY, Policy
 
@@ -29,39 +30,29 @@ def contract_at_issue(t: Tables) -> DataFrame:
     before the issue date (ties: later or open end first, then smallest plan),
     and whether it was still running then.
 
-    A member has few contracts, so the join on member fans each leave out to
-    a handful of rows; the pick is a per-leave ``min`` over a struct that
-    encodes the tie-break order.
+    The contracts are settled first: one for each start day of a member, which
+    counts until the member's next start. Each leave then meets one contract at
+    most, so the leaves need no grouping.
     """
-    leaves = t["leaves"].select("leave_id", "member_id", "issued_on")
-    c = t["contracts"].select(
-        F.col("member_id").alias("c_member"), "valid_from", "valid_to", "plan_code"
-    )
-    joined = leaves.join(
-        c, (leaves["member_id"] == c["c_member"]) & (c["valid_from"] <= leaves["issued_on"]), "left"
-    )
-    key = F.when(
-        F.col("c_member").isNotNull(),
-        F.struct(
-            (-F.unix_date("valid_from")).alias("a"),
-            F.col("valid_to").isNotNull().alias("b"),
-            (-F.unix_date("valid_to")).alias("c"),
-            F.col("plan_code").isNull().alias("d"),
-            F.col("plan_code").alias("e"),
-            F.col("valid_from").alias("valid_from"),
-            F.col("valid_to").alias("valid_to"),
-            F.col("plan_code").alias("plan_code"),
-        ),
+    order = F.struct(
+        F.col("valid_to").isNotNull().alias("a"),
+        (-F.unix_date("valid_to")).alias("b"),
+        F.col("plan_code").isNull().alias("c"),
+        F.col("plan_code").alias("plan_code"),
+        F.col("valid_to").alias("valid_to"),
     )
-    best = joined.groupBy("leave_id", "issued_on").agg(F.min(key).alias("k"))
-    found = F.col("k").isNotNull()
-    return best.select(
-        "leave_id",
-        F.col("k.valid_from").alias("valid_from"),
-        F.col("k.valid_to").alias("valid_to"),
-        F.col("k.plan_code").alias("plan_code"),
-        (found & (F.col("k.valid_to").isNull() | (F.col("k.valid_to") >= F.col("issued_on")))).alias("running"),
+    started = t["contracts"].where("valid_from IS NOT NULL").groupBy(F.col("member_id").alias("c_member"), "valid_from")
+    starts = Window.partitionBy("c_member").orderBy("valid_from")
+    best = started.agg(F.min(order).alias("k")).select(
+        "c_member", "valid_from", "k.valid_to", "k.plan_code", F.lead("valid_from").over(starts).alias("next_from")
     )
+    issued = F.col("issued_on")
+    counts = (F.col("valid_from") <= issued) & (F.col("next_from").isNull() | (issued < F.col("next_from")))
+    leaves = t["leaves"].select("leave_id", "member_id", "issued_on")
+    heavy = heavy_keys(leaves, "member_id")
+    found = join_in_parts(leaves, best, "member_id", "c_member", deal="leave_id", how="left", heavy=heavy, condition=counts)
+    running = F.col("valid_from").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") >= issued))
+    return found.select("leave_id", "valid_from", "valid_to", "plan_code", running.alias("running"))
 
 
 def overlapping_contracts(t: Tables) -> DataFrame:

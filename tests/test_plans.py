@@ -81,3 +81,8 @@ def test_audits_broadcast_no_scan_of_a_growing_table(spark, data_dir, name):
     scanned = r"BroadcastExchange(?:(?!Exchange).)*?FileScan parquet \[(\w+)#"
     first_columns = re.findall(scanned, plan, re.DOTALL)
     assert "diagnosis_code" in first_columns and set(first_columns) <= {"reason_code", "diagnosis_code"}
+
+
+def test_contract_at_issue_does_not_group_the_leaves(spark, data_dir):
+    plan = _plan(jobs.contract_at_issue(spark, str(data_dir / "sf0.01")))
+    assert not re.search(r"Aggregate\(keys=\[leave_id", plan)
