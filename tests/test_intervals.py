@@ -8,8 +8,13 @@ import random
 import pytest
 
 from leavescreen.plans import contracts, leaves as leave_plans
-from leavescreen.plans.leave_history import adjacent_predecessor_pairs, interval_overlap_pairs, leave_flags
-from tests.builders import frame
+from leavescreen.plans.leave_history import (
+    adjacent_predecessor_pairs,
+    history_day_stats,
+    interval_overlap_pairs,
+    leave_flags,
+)
+from tests.builders import frame, other_leave
 
 BASE = dt.date(2024, 1, 1)
 
@@ -79,6 +84,14 @@ def test_overlap_and_predecessor_flags(spark, seed):
         assert flags[r[0]] == expected
 
 
+def test_only_leaves_that_touch_another_list_their_days(spark):
+    d = dt.date
+    periods = [(d(2024, 1, 1), d(2024, 1, 9)), (d(2024, 2, 1), d(2024, 2, 3)), (d(2024, 2, 3), d(2024, 2, 4))]
+    rows = [other_leave(frm, to, leave_id=i) for i, (frm, to) in enumerate(periods)]
+    days = {r["day"] for r in history_day_stats(frame(spark, "leaves", rows)).collect()}
+    assert days == {d(2024, 2, n) for n in range(1, 5)}
+
+
 def _days(frm, to):
     return [frm + dt.timedelta(days=k) for k in range((to - frm).days + 1)]
 
