@@ -13,6 +13,7 @@ from leavescreen.plans.leave_history import (
     history_day_stats,
     interval_overlap_pairs,
     leave_flags,
+    same_period,
 )
 from tests.builders import frame, other_leave
 
@@ -84,6 +85,16 @@ def test_overlap_and_predecessor_flags(spark, seed):
         assert flags[r[0]] == expected
 
 
+def test_leaves_with_the_same_period_are_compared_once(spark):
+    d = dt.date
+    rows = [other_leave(d(2024, 1, 3), d(2024, 1, 20), leave_id=i) for i in range(4)]
+    df = frame(spark, "leaves", rows)
+    periods = same_period(df, "member_id", "issued_on", "first", "last", "ids").collect()
+    assert [sorted(p["ids"]) for p in periods] == [[0, 1, 2, 3]]
+    pairs = sorted((r["leave_id"], r["blocker_id"]) for r in interval_overlap_pairs(df).collect())
+    assert pairs == [(a, b) for a in range(4) for b in range(4) if a != b]
+
+
 def test_only_leaves_that_touch_another_list_their_days(spark):
     d = dt.date
     periods = [(d(2024, 1, 1), d(2024, 1, 9)), (d(2024, 2, 1), d(2024, 2, 3)), (d(2024, 2, 3), d(2024, 2, 4))]
