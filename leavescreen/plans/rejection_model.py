@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ CATEGORICAL = [
     "auto_reviewed_s",
 ]
 NUMERIC = ["days_requested_f", "reception_hour", "reception_weekday", "prescriber_requests"]
-HASHED_FEATURES = 1024
+# Most hashed values of one categorical column.
+CATEGORIES = 1024
 DEFAULT_CUTOFF = dt.date(2024, 10, 1)
 
 
@@ -101,12 +102,21 @@ def examples(t: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return latest_per_key(rows, ["request_no", "member_id"], "predicted_on").drop("predicted_on")
 
 
-def pipeline(seed: int = 7) -> Pipeline:
+def pipeline(seed: int = 7, categories: int = CATEGORIES) -> Pipeline:
+    """``categories`` must be below the number of examples."""
     # Hashing needs no list of all values on the driver, however many there are.
-    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="categories", numFeatures=HASHED_FEATURES)
+    # Training keeps every feature of every example in memory, so a column stays
+    # one feature with categories and isn't spread over one for each value.
+    hashed = [f"CAST(pmod(xxhash64({c}), {categories}) AS DOUBLE) AS {c}_hash" for c in CATEGORICAL]
+    hasher = SQLTransformer(statement=f"SELECT *, {', '.join(hashed)} FROM __THIS__")
+    columns = VectorAssembler(inputCols=[f"{c}_hash" for c in CATEGORICAL], outputCol="hashes")
+    indexer = VectorIndexer(inputCol="hashes", outputCol="categories", maxCategories=categories, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["categories", *NUMERIC], outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, seed=seed)
-    return Pipeline(stages=[hasher, assembler, gbt])
+    # A category that training has not seen is one more.
+    gbt = GBTClassifier(
+        labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, maxBins=categories + 1, seed=seed
+    )
+    return Pipeline(stages=[hasher, columns, indexer, assembler, gbt])
 
 
 def train_and_score(t: Tables, cutoff: dt.date = DEFAULT_CUTOFF, model_path: str | None = None) -> TrainedModel:
@@ -118,7 +128,7 @@ def train_and_score(t: Tables, cutoff: dt.date = DEFAULT_CUTOFF, model_path: str
     ex = examples(t).checkpoint(eager=True)
     train = ex.where(F.col("issued_on") < F.lit(cutoff))
     test = ex.where(F.col("issued_on") >= F.lit(cutoff))
-    model = pipeline().fit(train)
+    model = pipeline(categories=max(2, min(CATEGORIES, train.count() - 1))).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test)
