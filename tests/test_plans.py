@@ -7,6 +7,7 @@ import pytest
 
 from leavescreen import jobs
 from leavescreen.plans import screening
+from leavescreen.plans.leave_history import history_day_stats
 from leavescreen.policy import DEFAULT_POLICY
 from leavescreen.sources.tables import load_tables
 
@@ -62,16 +63,20 @@ def test_report_reads_each_table_few_times(spark, data_dir, monkeypatch):
 
 
 def test_history_of_one_member_can_be_split_between_tasks(spark, data_dir):
-    # No aggregate may stand right below the join with the member's leaves.
+    # Leaves must have become distinct periods before a shuffle brings a member's rows together.
     tables = load_tables(spark, str(data_dir / "sf0.01"), None)
     rows = screening.report_candidates(tables, DEFAULT_POLICY, jobs.DEFAULT_AS_OF).checkpoint()
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(screening._history_in_reach(rows, tables["leaves"]))
+        members = rows.select(rows["l_member_id"].alias("member_id"))
+        history = screening._history_in_reach(rows, tables["leaves"])
+        plan = _plan(history_day_stats(history, DEFAULT_POLICY, members))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "SortMergeJoin" in plan and not re.search(r"Aggregate\(keys=\[\w", plan)
+    by_member = re.findall(r"Exchange hashpartitioning\(member_id#\d+, \d+\)((?:(?!Exchange).)*)", plan, re.DOTALL)
+    assert "SortMergeJoin" in plan and by_member
+    assert all(re.search(r"Aggregate\(keys=\[member_id#\d+, approved_from", below) for below in by_member)
 
 
 @pytest.mark.parametrize("name", ["rule_rejection_counts", "screening_backtest", "member_rule_history"])
