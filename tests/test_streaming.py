@@ -108,6 +108,18 @@ def test_overlap_alerts_over_shuffled_batches_equal_the_batch_job(spark, tmp_pat
     assert sorted(tuple(r) for r in S.read_overlap_alerts(spark, root).collect()) == expected
 
 
+def test_overlap_alerts_store_periods_and_not_every_pair(spark, tmp_path):
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "state")
+    begins = [dt.date(2024, 1, 1), dt.date(2024, 1, 3)]
+    rows = [other_leave(begins[n % 2], dt.date(2024, 1, 9), leave_id=n, issued=begins[n % 2]) for n in range(40)]
+    _write(spark, tables, "leaves", 1, rows)
+    S.start_overlap_alerts(read_stream(spark, tables, "leaves"), root).awaitTermination()
+    # Each period with itself, and the later one with the earlier one.
+    assert S.read_overlap_alerts(spark, root).distinct().count() == 2 * 20 * 19 + 20 * 20
+    stored = [p for p in (tmp_path / "state").rglob("*.parquet") if "checkpoint" not in p.parts]
+    assert sum(spark.read.parquet(str(p)).count() for p in stored) == len(rows) + 3
+
+
 def test_current_table_has_one_newest_row_per_key(spark, tmp_path):
     path = str(tmp_path / "table")
 
