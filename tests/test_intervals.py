@@ -13,6 +13,7 @@ from leavescreen.plans.leave_history import (
     history_day_stats,
     interval_overlap_pairs,
     leave_flags,
+    probed_days,
     same_period,
 )
 from tests.builders import frame, other_leave
@@ -95,6 +96,13 @@ def test_leaves_with_the_same_period_are_compared_once(spark):
     assert pairs == [(a, b) for a in range(4) for b in range(4) if a != b]
 
 
+def test_a_leave_looks_up_each_of_its_days_once(spark):
+    d = dt.date
+    leave = other_leave(d(2024, 1, 3), d(2024, 1, 7), leave_id=1)
+    asked = sorted(r["day"] for r in probed_days(frame(spark, "leaves", [leave])).collect())
+    assert asked == sorted({d(2024, 1, n) for n in range(3, 8)} | {leave[4]})
+
+
 def test_only_leaves_that_touch_another_list_their_days(spark):
     d = dt.date
     periods = [(d(2024, 1, 1), d(2024, 1, 9)), (d(2024, 2, 1), d(2024, 2, 3)), (d(2024, 2, 3), d(2024, 2, 4))]
