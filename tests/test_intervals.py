@@ -103,6 +103,16 @@ def test_a_leave_looks_up_each_of_its_days_once(spark):
     assert asked == sorted({d(2024, 1, n) for n in range(3, 8)} | {leave[4]})
 
 
+def test_history_is_searched_only_around_the_days_asked_for(spark):
+    d = dt.date
+    # Two pairs of overlapping leaves, half a year apart.
+    periods = [(d(2024, m, first), d(2024, m, 9)) for m in (1, 7) for first in (1, 5)]
+    history = frame(spark, "leaves", [other_leave(a, b, leave_id=n) for n, (a, b) in enumerate(periods)])
+    near = spark.createDataFrame([("3", d(2024, 7, 8), d(2024, 7, 12))], "member_id string, first_day date, last_day date")
+    days = {r["day"].month for r in history_day_stats(history, members=near).collect()}
+    assert days == {7}
+
+
 def test_only_leaves_that_touch_another_list_their_days(spark):
     d = dt.date
     periods = [(d(2024, 1, 1), d(2024, 1, 9)), (d(2024, 2, 1), d(2024, 2, 3)), (d(2024, 2, 3), d(2024, 2, 4))]
