@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from leavescreen.functions.columns import as_date_literal, lacks_prefixes, period_days, valid_period
 from leavescreen.operators.intervals import day_deltas, merge_periods, peak_concurrency
 from leavescreen.operators.joins import within_interval
-from leavescreen.plans.leave_history import leave_flags
+from leavescreen.plans.leave_history import history_flags
 from leavescreen.policy import DEFAULT_POLICY, Policy
 
 Tables = dict[str, DataFrame]
@@ -278,9 +278,9 @@ def pending_leaves_aging(t: Tables, as_of: dt.date, age_days: int = 30) -> DataF
 
 def leave_history_flags(t: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per leave: no bad adjacent predecessor, and no overlapping earlier
-    blocking leave (see :func:`leave_history.leave_flags`)."""
+    blocking leave (see :func:`leave_history.history_flags`)."""
     leaves = t["leaves"]
-    return leave_flags(leaves, leaves, policy)
+    return history_flags(leaves, policy)
 
 
 def leave_admin_flags(t: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from leavescreen.plans import contracts, leaves as leave_plans
 from leavescreen.plans.leave_history import (
     adjacent_predecessor_pairs,
+    flags_within_members,
     history_day_stats,
     interval_overlap_pairs,
     leave_flags,
@@ -86,6 +87,16 @@ def test_overlap_and_predecessor_flags(spark, seed):
         assert flags[r[0]] == expected
 
 
+@pytest.mark.parametrize("seed", [4, 5])
+def test_flags_settled_within_members_are_the_same(spark, seed):
+    rows = random_leaves(seed)
+    # Without a member, a leave has no others to be compared with. The last one has no dates either.
+    rows += [(2000 + i, None, *r[2:]) for i, r in enumerate(rows[:9])] + [(3000, "m1", "E", BASE, None, None, None, 1, 1, 1, "ok")]
+    df = frame(spark, "leaves", rows)
+    flags = sorted(tuple(r) for r in flags_within_members(df).collect())
+    assert len(flags) == len(rows) and flags == sorted(tuple(r) for r in leave_flags(df, df).collect())
+
+
 def test_leaves_with_the_same_period_are_compared_once(spark):
     d = dt.date
     rows = [other_leave(d(2024, 1, 3), d(2024, 1, 20), leave_id=i) for i in range(4)]

@@ -7,7 +7,7 @@ import pytest
 
 from leavescreen import jobs
 from leavescreen.plans import screening
-from leavescreen.plans.leave_history import history_day_stats
+from leavescreen.plans.leave_history import flags_within_members, history_day_stats
 from leavescreen.policy import DEFAULT_POLICY
 from leavescreen.sources.tables import load_tables
 
@@ -79,6 +79,11 @@ def test_history_of_one_member_can_be_split_between_tasks(spark, data_dir):
     assert all(re.search(r"Aggregate\(keys=\[member_id#\d+, approved_from", below) for below in by_member)
 
 
+def test_leaves_of_most_members_are_shuffled_once(spark, data_dir):
+    history = load_tables(spark, str(data_dir / "sf0.01"), ["leaves"])["leaves"]
+    assert _plan(flags_within_members(history)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("name", ["rule_rejection_counts", "screening_backtest", "member_rule_history"])
 def test_audits_broadcast_no_scan_of_a_growing_table(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
