@@ -79,6 +79,14 @@ def test_history_of_one_member_can_be_split_between_tasks(spark, data_dir):
     assert all(re.search(r"Aggregate\(keys=\[member_id#\d+, approved_from", below) for below in by_member)
 
 
+def test_periods_are_compared_in_as_many_tasks_as_configured(spark, data_dir):
+    # Adaptive execution merges the parts of any other shuffle into few large tasks.
+    history = load_tables(spark, str(data_dir / "sf0.01"), ["leaves"])["leaves"]
+    members = history.select("member_id").where("leave_id % 2 = 0")
+    plan = _plan(history_day_stats(history, DEFAULT_POLICY, members))
+    assert re.search(r"Exchange hashpartitioning\(member_id#\d+, \d+\), REPARTITION_BY_NUM", plan)
+
+
 def test_leaves_of_most_members_are_shuffled_once(spark, data_dir):
     history = load_tables(spark, str(data_dir / "sf0.01"), ["leaves"])["leaves"]
     assert _plan(flags_within_members(history)).count("Exchange") == 1
